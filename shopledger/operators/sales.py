@@ -140,7 +140,7 @@ def category_sales(categories: DataFrame, products: DataFrame, orders: DataFrame
                         money_sum(F.col("turnover")).alias("turnover")))
     per_order = (pairs.select("order_id", "product_id")
                  .join(product_category, "product_id")
-                 .groupBy("category_id", "order_id").agg()
+                 .select("category_id", "order_id").distinct()
                  .groupBy("category_id").agg(F.count(F.lit(1)).alias("order_count")))
     names = categories.select("category_id", F.col("name").alias("category_name"))
     return (per_product.join(per_order, "category_id").join(names, "category_id")
