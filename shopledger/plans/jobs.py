@@ -129,36 +129,47 @@ def export_order_history_json(tables: ShopTables, store: TableStore, name: str =
     return store.spark.read.schema(ORDER_DETAILS_SCHEMA).json(version)
 
 
-def place_orders(tables: ShopTables, requests: DataFrame, store: TableStore, as_of: dt.date,
-                 batch: str) -> DataFrame:
-    """Places a request batch and commits new orders, lines, stock, receipts and rejects.
+def _tables_before(store: TableStore, tag: str) -> ShopTables:
+    return ShopTables(*(store.read(name, SCHEMAS[name], without_tag=tag) for name in SHOP_TABLES))
 
-    ``batch`` names the batch; a rerun of a batch whose outcome is already
-    committed returns that outcome instead of applying the requests again.
+
+def place_orders(store: TableStore, requests: DataFrame, as_of: dt.date, batch: str) -> DataFrame:
+    """Places a request batch against the tables in ``store`` and commits the results.
+
+    New orders, lines, receipts, rejects and outcomes are appended and the
+    products table gets a new version with the stock after the batch, all
+    tagged with ``batch``.  The batch is decided against the tables as they
+    were before any write tagged ``batch``, and only outputs not yet committed
+    are written, so rerunning a batch after a stop applies it exactly once.
     """
-    if store.has_tag("placement_outcomes", batch):
-        return store.read("placement_outcomes")
+    tables = _tables_before(store, batch)
     result = placement.place_orders(requests, tables.customers, tables.products, tables.orders,
                                     tables.items, as_of)
     products = (tables.products.drop("stock").join(result.stock, "product_id")
                 .select(*SCHEMAS["products"].fieldNames()))
-    store.write(tables.orders.unionByName(result.new_orders), "shop_orders", tag=batch)
-    store.write(tables.items.unionByName(result.new_items), "order_items", tag=batch)
-    store.write(products, "products", tag=batch)
-    store.write(result.receipts, "receipts", tag=batch)
-    store.write(result.rejects, "rejects", tag=batch)
-    store.write(result.outcomes, "placement_outcomes", tag=batch)
-    return store.read("placement_outcomes")
-
-
-def register_customers(tables: ShopTables, signups: DataFrame, store: TableStore) -> DataFrame:
-    """Appends registered sign-ups to customers (role ``customer``, no secrets) and commits the decisions."""
-    decided = accounts.register_customers(signups, tables.customers).checkpoint(eager=True)
+    outputs = [("shop_orders", result.new_orders, store.append), ("order_items", result.new_items, store.append),
+               ("products", products, store.write), ("receipts", result.receipts, store.append),
+               ("rejects", result.rejects, store.append), ("placement_outcomes", result.outcomes, store.append)]
+    for name, df, commit in outputs:
+        if not store.has_tag(name, batch):
+            commit(df, name, tag=batch)
+    return result.outcomes
+
+
+def register_customers(store: TableStore, signups: DataFrame, batch: str) -> DataFrame:
+    """Registers a sign-up batch against the customers in ``store``; appends customers and decisions.
+
+    Registered customers get role ``customer``; no password or secret is stored.
+    """
+    customers = store.read("customers", SCHEMAS["customers"], without_tag=batch)
+    decided = accounts.register_customers(signups, customers).checkpoint(eager=True)
     added = decided.where(F.col("status") == "registered").select(
         "customer_id", "first_name", "last_name", "email", F.lit("customer").alias("role"))
-    store.write(tables.customers.unionByName(added), "customers")
-    store.write(decided.drop("first_name", "last_name"), "registrations")
-    return store.read("registrations")
+    if not store.has_tag("customers", batch):
+        store.append(added, "customers", tag=batch)
+    if not store.has_tag("registrations", batch):
+        store.append(decided.drop("first_name", "last_name"), "registrations", tag=batch)
+    return decided.drop("first_name", "last_name")
 
 
 def erase_customers(tables: ShopTables, requests: DataFrame, store: TableStore) -> DataFrame:
@@ -175,34 +186,42 @@ def erase_customers(tables: ShopTables, requests: DataFrame, store: TableStore)
 def create_categories(tables: ShopTables, requests: DataFrame, store: TableStore) -> DataFrame:
     decided = catalog.create_categories(requests, tables.categories).checkpoint(eager=True)
     added = decided.where(F.col("status") == "created").select("category_id", "name")
-    store.write(tables.categories.unionByName(added), "categories")
+    store.append(added, "categories")
     return decided
 
 
-def parse_request_log(request_log: DataFrame, store: TableStore, tag: str | None = None) -> DataFrame:
+def parse_request_log(request_log: DataFrame, store: TableStore, tag: str | None = None,
+                      append: bool = False) -> DataFrame:
     """Routes every logged call and writes typed request tables plus a quarantine of bad bodies.
 
     Passwords are never written: only the named sign-up fields are kept, and
-    quarantined bodies of sign-up and login calls are withheld.
+    quarantined bodies of sign-up calls are withheld.  With ``append`` the
+    outputs are added to the tables (one micro-batch of a stream); outputs
+    already committed under ``tag`` are not written again.
     """
     routed = request_log.select("request_id", "method", "path", "user_id", "body")
     orders = request_bodies.parse_order_bodies(routed)
     signups = request_bodies.parse_signup_bodies(routed)
     categories = request_bodies.parse_category_bodies(routed)
-    logins = request_bodies.parse_login_emails(routed)
     quarantine = (orders.where("malformed").select("request_id", F.lit("/orders").alias("path"), "body")
                   .unionByName(categories.where("malformed")
                                .select("request_id", F.lit("/categories").alias("path"), "body"))
                   .unionByName(signups.where("malformed")
                                .select("request_id", F.lit("/users").alias("path"),
                                        F.lit(None).cast("string").alias("body"))))
-    store.write(orders.where(~F.col("malformed")).drop("malformed", "body"), "order_requests", tag=tag)
-    store.write(signups.where(~F.col("malformed")).drop("malformed", "body"), "signups", tag=tag)
-    store.write(categories.where(~F.col("malformed")).drop("malformed", "body"), "category_requests", tag=tag)
-    store.write(logins, "login_emails", tag=tag)
-    store.write(quarantine, "quarantine", tag=tag)
     routes = request_bodies.parse_request_log(request_log)
-    store.write(routes, "routes", tag=tag)
+    outputs = [
+        ("order_requests", orders.where(~F.col("malformed")).drop("malformed", "body")),
+        ("signups", signups.where(~F.col("malformed")).drop("malformed", "body")),
+        ("category_requests", categories.where(~F.col("malformed")).drop("malformed", "body")),
+        ("login_emails", request_bodies.parse_login_emails(routed)),
+        ("quarantine", quarantine),
+        ("routes", routes),
+    ]
+    commit = store.append if append else store.write
+    for name, df in outputs:
+        if tag is None or not store.has_tag(name, tag):
+            commit(df, name, tag=tag)
     return routes
 
 

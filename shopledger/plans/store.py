@@ -6,11 +6,14 @@ record appended to ``<root>/<name>/_commits``.  Readers take the newest
 committed version, so a job that stops midway leaves the previous version in
 place, and rerunning it simply commits a fresh version.  Commit records may
 carry a ``tag`` (for example a streaming batch id) so that a restarted job can
-tell which of its writes already landed.
+tell which of its writes already landed.  ``append`` commits a part instead of
+a whole version; a read returns the newest whole version plus every part
+committed after it.
 
 A table that was never written through the store but exists as a plain
-``<root>/<name>.parquet`` file or folder is read as is, which lets the store
-sit on top of an existing extract.  Old versions are kept; the store never
+``<base>/<name>.parquet`` file or folder (``base`` defaults to the root) is
+read as is, and parts appended to it add to it, which lets the store sit on
+top of an existing extract without copying it.  Old versions are kept; the store never
 deletes anything.
 """
 
@@ -28,19 +31,22 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("tag", T.StringType()),
+    T.StructField("kind", T.StringType()),
 ])
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+        """``base``: a folder of plain ``<name>.parquet`` tables the store starts from (read only)."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = (base or root).rstrip("/")
 
     def _commits_path(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
     def _plain_path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        return f"{self.base}/{name}.parquet"
 
     def commits(self, name: str) -> DataFrame | None:
         try:
@@ -48,39 +54,77 @@ class TableStore:
         except AnalysisException:
             return None
 
-    def latest_version(self, name: str) -> str | None:
+    def _ordered(self, name: str, without_tag: str | None = None) -> list:
         commits = self.commits(name)
         if commits is None:
-            return None
-        row = commits.orderBy(F.desc("committed_at"), F.desc("version")).select("version").first()
-        return row[0] if row else None
-
-    def has_tag(self, name: str, tag: str) -> bool:
-        commits = self.commits(name)
-        return commits is not None and commits.where(F.col("tag") == tag).limit(1).count() > 0
+            return []
+        if without_tag is not None:
+            commits = commits.where(~F.col("tag").eqNullSafe(F.lit(without_tag)))
+        return commits.orderBy("committed_at", "version").collect()
 
-    def exists(self, name: str) -> bool:
-        if self.latest_version(name) is not None:
-            return True
+    def _plain_exists(self, name: str) -> bool:
         try:
             self.spark.read.parquet(self._plain_path(name)).schema
             return True
         except AnalysisException:
             return False
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        version = self.latest_version(name)
-        path = version if version is not None else self._plain_path(name)
+    def live_paths(self, name: str, without_tag: str | None = None) -> list[str]:
+        """Folders making up the current contents: the newest whole version and later parts.
+
+        ``without_tag`` leaves out the commits carrying that tag, giving the
+        contents as they were before a tagged job wrote.
+        """
+        records = self._ordered(name, without_tag)
+        paths: list[str] = []
+        if (not records or records[0]["kind"] == "append") and self._plain_exists(name):
+            paths = [self._plain_path(name)]
+        for record in records:
+            if record["kind"] == "append":
+                paths.append(record["version"])
+            else:
+                paths = [record["version"]]
+        return paths
+
+    def latest_version(self, name: str) -> str | None:
+        records = [r for r in self._ordered(name) if r["kind"] != "append"]
+        return records[-1]["version"] if records else None
+
+    def has_tag(self, name: str, tag: str) -> bool:
+        commits = self.commits(name)
+        return commits is not None and commits.where(F.col("tag") == tag).limit(1).count() > 0
+
+    def exists(self, name: str) -> bool:
+        return bool(self._ordered(name)) or self._plain_exists(name)
+
+    def read(self, name: str, schema: T.StructType | None = None, without_tag: str | None = None) -> DataFrame:
+        paths = self.live_paths(name, without_tag)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(path)
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"table {name} has no data in {self.root}")
+            return self.spark.createDataFrame([], schema)
+        return reader.parquet(*paths)
+
+    def _commit(self, name: str, version: str, stamp: dt.datetime, tag: str | None, kind: str) -> None:
+        record = self.spark.createDataFrame([(version, stamp.replace(tzinfo=None), tag, kind)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self._commits_path(name))
+
+    def _new_folder(self, name: str) -> tuple[str, dt.datetime]:
+        stamp = dt.datetime.now(dt.timezone.utc)
+        return f"{self.root}/{name}/v-{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}", stamp
 
     def write(self, df: DataFrame, name: str, tag: str | None = None, fmt: str = "parquet",
               options: dict[str, str] | None = None) -> str:
-        """Write ``df`` as the new version of ``name`` and commit it; returns the version folder."""
-        stamp = dt.datetime.now(dt.timezone.utc)
-        version = f"{self.root}/{name}/v-{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        """Write ``df`` as the new whole version of ``name`` and commit it; returns its folder."""
+        version, stamp = self._new_folder(name)
         df.write.format(fmt).options(**(options or {})).save(version)
-        record = self.spark.createDataFrame([(version, stamp.replace(tzinfo=None), tag)],
-                                            "version string, committed_at timestamp, tag string")
-        record.coalesce(1).write.mode("append").json(self._commits_path(name))
+        self._commit(name, version, stamp, tag, "replace")
+        return version
+
+    def append(self, df: DataFrame, name: str, tag: str | None = None) -> str:
+        """Commit ``df`` as rows added to ``name``; returns the part's folder."""
+        version, stamp = self._new_folder(name)
+        df.write.parquet(version)
+        self._commit(name, version, stamp, tag, "append")
         return version
