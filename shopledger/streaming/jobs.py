@@ -98,15 +98,19 @@ def product_sales(items_stream: DataFrame, orders: DataFrame, products: DataFram
              .join(heads, "order_id").join(known, "product_id"))
 
     def count_new_lines(key, frames, state):
+        def _line_id(value):
+            return None if value is None or pd.isna(value) else int(value)
+
         seen = set(state.get[0]) if state.exists else set()
         first_time = not state.exists
         units, cents, priced, dates = 0, Decimal(0), 0, []
         added = False
         for pdf in frames:
             for row in pdf.itertuples(index=False):
-                if row.order_item_id in seen:
+                line_id = _line_id(row.order_item_id)
+                if line_id is None or line_id in seen:
                     continue
-                seen.add(row.order_item_id)
+                seen.add(line_id)
                 added = True
                 units += int(row.quantity)
                 if row.price is not None and not pd.isna(row.price):
@@ -179,6 +183,9 @@ def daily_sales(orders_stream: DataFrame, items_stream: DataFrame, store: TableS
     rows = heads.unionByName(lines).where(F.col("order_id").isNotNull())
 
     def track_order(key, frames, state):
+        def _line_id(value):
+            return None if value is None or pd.isna(value) else int(value)
+
         if state.exists:
             headed, day, seen, units, cents, priced = state.get
             seen, cents = set(seen), Decimal(cents)
@@ -189,12 +196,13 @@ def daily_sales(orders_stream: DataFrame, items_stream: DataFrame, store: TableS
         newly_headed = False
         for pdf in frames:
             for row in pdf.itertuples(index=False):
-                if row.is_header:
+                line_id = _line_id(row.order_item_id)
+                if bool(row.is_header):
                     if not headed:
                         headed, newly_headed = True, True
                         day = None if row.order_date is None or pd.isna(row.order_date) else str(row.order_date)
-                elif row.order_item_id not in seen:
-                    seen.add(row.order_item_id)
+                elif line_id is not None and line_id not in seen:
+                    seen.add(line_id)
                     new_units += int(row.quantity)
                     if row.price is not None and not pd.isna(row.price):
                         new_cents += Decimal(row.quantity) * Decimal(row.price) * 100
