@@ -22,6 +22,26 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
 
 
+_bounded_counts: dict[tuple, bool] = {}
+
+
+def _at_most(source: DataFrame, limit: int) -> bool:
+    """Whether ``source`` has at most ``limit`` rows; remembered per plan and input files.
+
+    Parquet input files are immutable, so the answer for the same plan over
+    the same files is computed once per process.  Frames without input files
+    are always counted.
+    """
+    files = tuple(sorted(source.inputFiles()))
+    key = (source.semanticHash(), files, limit) if files else None
+    if key is not None and key in _bounded_counts:
+        return _bounded_counts[key]
+    answer = source.limit(limit + 1).count() <= limit
+    if key is not None:
+        _bounded_counts[key] = answer
+    return answer
+
+
 def broadcast_if_small(df: DataFrame, limit: int | None = None,
                        bound_by: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``limit`` rows, else ``df`` unchanged.
@@ -30,7 +50,6 @@ def broadcast_if_small(df: DataFrame, limit: int | None = None,
     its row count bounds ``df``'s and is cheaper to check than computing ``df``.
     """
     limit = broadcast_limit(df) if limit is None else limit
-    source = df if bound_by is None else bound_by
-    if source.limit(limit + 1).count() <= limit:
+    if _at_most(df if bound_by is None else bound_by, limit):
         return F.broadcast(df)
     return df

@@ -64,7 +64,9 @@ def read_table(spark: SparkSession, folder: str, name: str, *, strict: bool = Tr
     declared = SCHEMAS[name]
     path = table_path(folder, name)
     if strict:
-        check_schema(spark.read.parquet(path).schema, declared, name)
+        found = spark.read.parquet(path)
+        check_schema(found.schema, declared, name)
+        return found.select(*declared.fieldNames())
     return spark.read.schema(declared).parquet(path)
 
 
