@@ -6,11 +6,11 @@ records which batches ran; if a batch is replayed after a stop, writes that
 already carry its tag are skipped, so no row is written twice.
 
 * ``parse_request_log``: stateless; each batch is parsed and appended.
-* ``product_sales`` and ``daily_sales``: a small per-key state
-  (``applyInPandasWithState``) remembers the line ids already counted for an
-  order (and, for daily sales, the order's date, since a line may arrive
-  before its order); it emits only the change each batch makes, and the batch's
-  changes are summed into a result table with one row per product or day.
+* ``product_sales`` and ``daily_sales``: a small per-order state
+  (``applyInPandasWithState``) remembers the line ids already counted for the
+  order (and the products seen on it, or the order's date, since a line may
+  arrive before its order); it emits only the change each batch makes, and the
+  batch's changes are summed into a result table with one row per product or day.
 * ``register_customers`` and ``place_orders``: decisions depend on every
   earlier request, so each batch is decided against the tables as the
   previous batches left them (taken addresses, stock, key counters).
@@ -73,7 +73,7 @@ def _merge_totals(store: TableStore, name: str, deltas: DataFrame, key: str, sum
     store.write(merged, name, tag=tag)
 
 
-PAIR_DELTA = T.StructType([
+PRODUCT_DELTA = T.StructType([
     T.StructField("product_id", T.LongType()),
     T.StructField("orders", T.LongType()),
     T.StructField("units", T.LongType()),
@@ -82,15 +82,20 @@ PAIR_DELTA = T.StructType([
     T.StructField("first_date", T.DateType()),
     T.StructField("last_date", T.DateType()),
 ])
-SEEN_LINES = T.StructType([T.StructField("seen", T.ArrayType(T.LongType()))])
+ORDER_LINES_STATE = T.StructType([
+    T.StructField("seen", T.ArrayType(T.LongType())),
+    T.StructField("products", T.ArrayType(T.LongType())),
+])
 
 
 def product_sales(items_stream: DataFrame, orders: DataFrame, products: DataFrame, store: TableStore,
                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running per-product sales as order lines stream in; orders and products are read whole.
 
-    State is kept per (product, order): the line ids already counted.  A
-    line repeated in a later batch is recognised there and adds nothing.
+    State is kept per order: the line ids already counted and the products
+    already seen on it, both bounded by the order's size.  A line repeated in
+    a later batch is recognised there and adds nothing, and a product counts
+    one order the first time it appears on that order.
     """
     heads = unique_orders(orders).select("order_id", "order_date")
     known = products.select("product_id")
@@ -101,32 +106,34 @@ def product_sales(items_stream: DataFrame, orders: DataFrame, products: DataFram
         def _line_id(value):
             return None if value is None or pd.isna(value) else int(value)
 
-        seen = set(state.get[0]) if state.exists else set()
-        first_time = not state.exists
-        units, cents, priced, dates = 0, Decimal(0), 0, []
-        added = False
+        seen, known_products = (set(state.get[0]), set(state.get[1])) if state.exists else (set(), set())
+        changes = {}
         for pdf in frames:
             for row in pdf.itertuples(index=False):
                 line_id = _line_id(row.order_item_id)
                 if line_id is None or line_id in seen:
                     continue
                 seen.add(line_id)
-                added = True
-                units += int(row.quantity)
+                product = int(row.product_id)
+                change = changes.setdefault(product, {"orders": 0, "units": 0, "cents": Decimal(0), "priced": 0})
+                if product not in known_products:
+                    known_products.add(product)
+                    change["orders"] = 1
+                change["units"] += int(row.quantity)
                 if row.price is not None and not pd.isna(row.price):
-                    cents += Decimal(row.quantity) * Decimal(row.price) * 100
-                    priced += 1
-                if row.order_date is not None and not pd.isna(row.order_date):
-                    dates.append(row.order_date)
-        state.update((sorted(seen),))
-        if added:
-            yield pd.DataFrame([{
-                "product_id": key[0], "orders": 1 if first_time else 0, "units": units,
-                "cents": Decimal(int(cents)), "priced": priced,
-                "first_date": min(dates) if dates else None, "last_date": max(dates) if dates else None}])
-
-    deltas = lines.groupBy("product_id", "order_id").applyInPandasWithState(
-        count_new_lines, PAIR_DELTA, SEEN_LINES, "append", GroupStateTimeout.NoTimeout)
+                    change["cents"] += Decimal(row.quantity) * Decimal(row.price) * 100
+                    change["priced"] += 1
+                date = None if row.order_date is None or pd.isna(row.order_date) else row.order_date
+                change["date"] = date
+        state.update((sorted(seen), sorted(known_products)))
+        if changes:
+            yield pd.DataFrame([{"product_id": product, "orders": c["orders"], "units": c["units"],
+                                 "cents": Decimal(int(c["cents"])), "priced": c["priced"],
+                                 "first_date": c["date"], "last_date": c["date"]}
+                                for product, c in changes.items()])
+
+    deltas = lines.groupBy("order_id").applyInPandasWithState(
+        count_new_lines, PRODUCT_DELTA, ORDER_LINES_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _merge_totals(store, "product_sales_totals", batch, "product_id",
