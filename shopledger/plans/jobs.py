@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopledger.functions.keys import assign_keys, max_key
 from shopledger.operators import accounts, audits, catalog, history, placement, sales
 from shopledger.plans.store import TableStore
 from shopledger.sources import request_bodies
@@ -46,13 +47,22 @@ def refresh_sales_reports(tables: ShopTables, store: TableStore, as_of: dt.date)
     return _count_rows(store.spark, counts, ("report", "row_count"))
 
 
-def ingest_shop_tables(spark: SparkSession, source: str, store: TableStore) -> DataFrame:
+def drop_shop_tables(store: TableStore) -> None:
+    """Drops the five shop tables, children before parents."""
+    for name in reversed(SHOP_TABLES):
+        store.drop(name)
+
+
+def ingest_shop_tables(spark: SparkSession, source: str, store: TableStore, reset: bool = False) -> DataFrame:
     """Loads the five shop tables from ``source`` into ``store``, keeping identical repeats once.
 
     Inputs are read with their declared schemas and refused if their columns
-    or types differ; parents are written before children.
+    or types differ; parents are written before children.  ``reset`` first
+    drops the tables, children before parents.
     """
     frames = {name: read_table(spark, source, name) for name in SHOP_TABLES}
+    if reset:
+        drop_shop_tables(store)
     counts = []
     for name in SHOP_TABLES:
         distinct = frames[name].distinct()
@@ -64,13 +74,16 @@ def ingest_shop_tables(spark: SparkSession, source: str, store: TableStore) -> D
         counts, "table_name string, rows_read bigint, rows_written bigint, repeated_rows bigint")
 
 
-def apply_shop_schema(store: TableStore) -> DataFrame:
+def apply_shop_schema(store: TableStore, reset: bool = False) -> DataFrame:
     """Creates absent shop tables empty and adds declared columns a table lacks, as NULL.
 
-    Existing columns, types and rows are never changed.  One row per table:
+    Existing columns, types and rows are never changed.  ``reset`` first drops
+    the tables, children before parents.  One row per table:
     ``table_name, created, columns_added``.
     """
     spark = store.spark
+    if reset:
+        drop_shop_tables(store)
     rows = []
     for name in SHOP_TABLES:
         declared = SCHEMAS[name]
@@ -225,6 +238,32 @@ def parse_request_log(request_log: DataFrame, store: TableStore, tag: str | None
     return routes
 
 
+def append_returning(store: TableStore, name: str, rows: DataFrame, key: str, order_by: str,
+                     defaults: dict | None = None, tag: str | None = None) -> DataFrame:
+    """Fills surrogate keys and defaults into new rows, appends them and returns the stored rows.
+
+    Keys continue above the table's highest key in ``order_by`` order;
+    ``defaults`` maps a column to a value (or Column) used where the row's
+    value is NULL or the column is absent, for example ``order_date`` to
+    today's date.
+    """
+    declared = SCHEMAS[name]
+    current = store.read(name, declared, without_tag=tag) if store.exists(name) else None
+    start = 0 if current is None else max_key(current, key)
+    numbered = assign_keys(rows, order_by, start, key)
+    columns = []
+    for field in declared.fields:
+        value = F.col(field.name) if field.name in numbered.columns else F.lit(None)
+        if defaults and field.name in defaults:
+            fallback = defaults[field.name]
+            value = F.coalesce(value, fallback if isinstance(fallback, Column) else F.lit(fallback))
+        columns.append(value.cast(field.dataType).alias(field.name))
+    stored = numbered.select(*columns).checkpoint(eager=True)
+    if tag is None or not store.has_tag(name, tag):
+        store.append(stored, name, tag=tag)
+    return stored
+
+
 def check_input_schemas(spark: SparkSession, source: str) -> None:
     """Raises if any shop table in ``source`` differs from its declared schema."""
     for name in SHOP_TABLES:

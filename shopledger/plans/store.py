@@ -10,6 +10,9 @@ tell which of its writes already landed.  ``append`` commits a part instead of
 a whole version; a read returns the newest whole version plus every part
 committed after it.
 
+``drop`` commits that a table is gone (reads and ``exists`` then see no
+table) without deleting any file.
+
 A table that was never written through the store but exists as a plain
 ``<base>/<name>.parquet`` file or folder (``base`` defaults to the root) is
 read as is, and parts appended to it add to it, which lets the store sit on
@@ -82,20 +85,25 @@ class TableStore:
         for record in records:
             if record["kind"] == "append":
                 paths.append(record["version"])
+            elif record["kind"] == "drop":
+                paths = []
             else:
                 paths = [record["version"]]
         return paths
 
     def latest_version(self, name: str) -> str | None:
         records = [r for r in self._ordered(name) if r["kind"] != "append"]
-        return records[-1]["version"] if records else None
+        return records[-1]["version"] if records and records[-1]["kind"] != "drop" else None
 
     def has_tag(self, name: str, tag: str) -> bool:
         commits = self.commits(name)
         return commits is not None and commits.where(F.col("tag") == tag).limit(1).count() > 0
 
     def exists(self, name: str) -> bool:
-        return bool(self._ordered(name)) or self._plain_exists(name)
+        records = self._ordered(name)
+        if records:
+            return records[-1]["kind"] != "drop"
+        return self._plain_exists(name)
 
     def read(self, name: str, schema: T.StructType | None = None, without_tag: str | None = None) -> DataFrame:
         paths = self.live_paths(name, without_tag)
@@ -122,6 +130,12 @@ class TableStore:
         self._commit(name, version, stamp, tag, "replace")
         return version
 
+    def drop(self, name: str, tag: str | None = None) -> None:
+        """Commit that ``name`` no longer exists; its folders stay on disk untouched."""
+        if self.exists(name):
+            version, stamp = self._new_folder(name)
+            self._commit(name, version, stamp, tag, "drop")
+
     def append(self, df: DataFrame, name: str, tag: str | None = None) -> str:
         """Commit ``df`` as rows added to ``name``; returns the part's folder."""
         version, stamp = self._new_folder(name)

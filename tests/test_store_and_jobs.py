@@ -121,3 +121,27 @@ def test_erasure_removes_orders_and_lines_of_the_customer(spark):
     assert remaining_orders.where(F.col("customer_id").isin(list(erased))).count() == 0
     gone = t.orders.where(F.col("customer_id").isin(list(erased))).select("order_id")
     assert store.read("order_items").join(gone, "order_id", "left_semi").count() == 0
+
+
+def test_reset_drops_children_first_and_recreates_empty(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    store = new_store(spark)
+    jobs.ingest_shop_tables(spark, folder, store)
+    report = {r.table_name: r.created for r in jobs.apply_shop_schema(store, reset=True).collect()}
+    assert all(report.values())
+    assert all(store.read(name).count() == 0 for name in report)
+    drops = [r.version for r in store.commits("order_items").where("kind = 'drop'").collect()]
+    parent_drops = [r.version for r in store.commits("categories").where("kind = 'drop'").collect()]
+    assert drops and parent_drops and drops[0].split("/v-")[1] < parent_drops[0].split("/v-")[1]
+
+
+def test_append_returning_fills_keys_and_defaults(spark):
+    store = new_store(spark)
+    store.write(spark.createDataFrame([(5, 1, dt.date(2025, 1, 1))], "order_id bigint, customer_id bigint, "
+                                                                     "order_date date"), "shop_orders")
+    rows = spark.createDataFrame([(30, 7, None), (10, 8, dt.date(2025, 2, 2))],
+                                 "request_id bigint, customer_id bigint, order_date date")
+    stored = jobs.append_returning(store, "shop_orders", rows, "order_id", "request_id",
+                                   defaults={"order_date": dt.date(2025, 12, 31)})
+    assert sorted(tuple(r) for r in stored.collect()) == [(6, 8, dt.date(2025, 2, 2)), (7, 7, dt.date(2025, 12, 31))]
+    assert store.read("shop_orders").count() == 3
