@@ -1,4 +1,4 @@
-"""Each query with a reference SQL file equals that SQL run by DuckDB over the same tables."""
+"""Each query with an expected-rows SQL file equals that SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ FOLDERS = ("odd", "sf0.01")
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_reference_sql(spark, name, folder):
+def test_query_equals_expected_sql(spark, name, folder):
     path = os.path.join(data_dir(), folder)
     got = rows_of(getattr(runs, name)(spark, path))
     expected = duck_rows(duck_views(path), (SQL_DIR / f"{name}.sql").read_text())
