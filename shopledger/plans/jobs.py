@@ -18,7 +18,7 @@ from shopledger.operators import accounts, audits, catalog, history, placement,
 from shopledger.plans.store import TableStore
 from shopledger.sources import request_bodies
 from shopledger.sources.schemas import SCHEMAS, SHOP_TABLES
-from shopledger.sources.tables import ShopTables, check_schema, read_table
+from shopledger.sources.tables import ShopTables, add_missing_columns, check_schema, read_table
 
 REPORTS = ("customer_stats", "product_stats", "top_products", "recent_sales")
 
@@ -91,22 +91,17 @@ def apply_shop_schema(store: TableStore, reset: bool = False) -> DataFrame:
             store.write(spark.createDataFrame([], declared), name)
             rows.append((name, True, []))
             continue
-        current = store.read(name)
-        present = set(current.columns)
-        missing = [f for f in declared.fields if f.name not in present]
-        if missing:
-            widened = current.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+        widened, added = add_missing_columns(store.read(name), declared)
+        if added:
             store.write(widened, name)
-        rows.append((name, False, [f.name for f in missing]))
+        rows.append((name, False, added))
     return spark.createDataFrame(rows, "table_name string, created boolean, columns_added array<string>")
 
 
 def migrate_item_prices(store: TableStore) -> DataFrame:
     """Ensures order lines carry a price column, backfills it from the catalog and reports the change."""
-    lines = store.read("order_items")
-    had_price = "price" in lines.columns
-    if not had_price:
-        lines = lines.withColumn("price", F.lit(None).cast(SCHEMAS["order_items"]["price"].dataType))
+    lines, added = add_missing_columns(store.read("order_items"), SCHEMAS["order_items"])
+    had_price = "price" not in added
     products = store.read("products", SCHEMAS["products"])
     backfilled = audits.backfilled_lines(lines, products).checkpoint(eager=True)
     report = audits.price_migration_report(backfilled).collect()

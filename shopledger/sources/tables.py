@@ -70,6 +70,28 @@ def read_table(spark: SparkSession, folder: str, name: str, *, strict: bool = Tr
     return spark.read.schema(declared).parquet(path)
 
 
+def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Read a table registered in Spark's catalog (``spark.table``) as shop table ``name``.
+
+    The catalog table must carry the declared columns and types; extra
+    columns are left out.
+    """
+    declared = SCHEMAS[name]
+    found = spark.table(table)
+    check_schema(found.select(*[c for c in found.columns if c in declared.fieldNames()]).schema, declared, name)
+    return found.select(*declared.fieldNames())
+
+
+def add_missing_columns(df: DataFrame, declared: T.StructType) -> tuple[DataFrame, list[str]]:
+    """``df`` with every declared column it lacks added as NULL, and the names added.
+
+    Existing columns keep their values and types; nothing is dropped.
+    """
+    missing = [f for f in declared.fields if f.name not in df.columns]
+    widened = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+    return widened, [f.name for f in missing]
+
+
 @dataclass(frozen=True)
 class ShopTables:
     """The five stored shop tables as DataFrames."""

@@ -145,3 +145,21 @@ def test_append_returning_fills_keys_and_defaults(spark):
                                    defaults={"order_date": dt.date(2025, 12, 31)})
     assert sorted(tuple(r) for r in stored.collect()) == [(6, 8, dt.date(2025, 2, 2)), (7, 7, dt.date(2025, 12, 31))]
     assert store.read("shop_orders").count() == 3
+
+
+def test_catalog_tables_read_with_declared_schema(spark):
+    spark.createDataFrame([(1, "Hats", "extra")], "category_id bigint, name string, note string") \
+         .createOrReplaceTempView("shop_categories_view")
+    from shopledger.sources.tables import read_catalog_table
+    df = read_catalog_table(spark, "shop_categories_view", "categories")
+    assert df.columns == ["category_id", "name"] and df.count() == 1
+
+
+def test_accounts_for_a_table_of_addresses(spark):
+    from shopledger.operators.accounts import accounts_for_emails
+    customers = spark.createDataFrame(
+        [(4, "A", "B", "a@example.test", "admin"), (2, "C", "D", "a@example.test", None)],
+        "customer_id bigint, first_name string, last_name string, email string, role string")
+    emails = spark.createDataFrame([(1, "a@example.test"), (2, "A@example.test"), (3, None)], "k int, email string")
+    got = {r.k: (r.status, r.customer_id, r.role) for r in accounts_for_emails(emails, customers).collect()}
+    assert got == {1: ("found", 2, None), 2: ("not_found", None, None), 3: ("invalid", None, None)}
