@@ -234,3 +234,50 @@ def customer_product_purchases(customers: DataFrame, orders: DataFrame, items: D
     return (per_pair.join(known_customers, "customer_id", "left_semi")
             .join(known_products, "product_id", "left_semi")
             .select("customer_id", "product_id", "order_count", "units", "spent"))
+
+
+def _customer_orders(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Dated orders with at least one counted line, of existing customers: order_id, customer_id, order_date."""
+    per_order = (counted_lines(orders, items)
+                 .where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+                 .select("order_id", "customer_id", "order_date").distinct())
+    known = broadcast_if_small(customers.select("customer_id").distinct(), bound_by=customers)
+    return per_order.join(known, "customer_id", "left_semi")
+
+
+def repeat_purchase_rate(customers: DataFrame, orders: DataFrame, items: DataFrame, days: int = 90) -> DataFrame:
+    """Per month of first order, the share of customers who ordered again within ``days`` days.
+
+    Orders count as in the customer profile (an existing order of an existing
+    customer with at least one line) and need a date.  A customer repeats when
+    a second such order is dated no later than ``days`` days after the first.
+    """
+    placed = _customer_orders(customers, orders, items)
+    first = placed.groupBy("customer_id").agg(F.min("order_date").alias("first_date"))
+    early = (placed.join(first, "customer_id")
+             .where(F.col("order_date") <= F.date_add("first_date", days))
+             .groupBy("customer_id", "first_date").agg(F.count(F.lit(1)).alias("early_orders")))
+    return (early.groupBy(F.trunc("first_date", "month").alias("cohort_month"))
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("early_orders") >= 2).alias("repeat_customers"))
+            .withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers")))
+
+
+def stock_cover_days(products: DataFrame, orders: DataFrame, items: DataFrame, as_of: dt.date,
+                     window_days: int = 30) -> DataFrame:
+    """How many days each product's stock lasts at its recent daily sales rate.
+
+    Units count from lines of existing orders dated in the ``window_days`` days
+    up to and including ``as_of``.  ``cover_days`` is NULL for a product that
+    sold nothing in the window.
+    """
+    start = F.date_sub(F.lit(as_of), window_days)
+    recent = orders.where((F.col("order_date") > start) & (F.col("order_date") <= F.lit(as_of)))
+    units = (counted_lines(recent, items).where(F.col("product_id").isNotNull())
+             .groupBy("product_id").agg(F.sum("quantity").alias("units")))
+    sold = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
+    return (products.select("product_id", F.col("name").alias("product_name"), "stock")
+            .join(units, "product_id", "left")
+            .select("product_id", "product_name", "stock", sold.alias("units_in_window"),
+                    (sold / F.lit(window_days)).alias("daily_rate"),
+                    F.when(sold > 0, F.col("stock") * F.lit(window_days) / sold).alias("cover_days")))

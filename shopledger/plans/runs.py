@@ -96,6 +96,16 @@ def customer_product_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return sales.customer_product_purchases(t.customers, t.orders, t.items, t.products)
 
 
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    t = _shop(spark, folder)
+    return sales.repeat_purchase_rate(t.customers, t.orders, t.items, 90)
+
+
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
+    t = _shop(spark, folder)
+    return sales.stock_cover_days(t.products, t.orders, t.items, closing_date(t.orders), 30)
+
+
 def refresh_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
     t = _shop(spark, folder)
     return jobs.refresh_sales_reports(t, _scratch_store(spark, "reports"), closing_date(t.orders))
