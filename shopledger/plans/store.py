@@ -27,7 +27,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
@@ -44,6 +43,10 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = (base or root).rstrip("/")
+        # Commit records per table as this instance knows them: read from the log
+        # once, then extended by this instance's own commits (one writer per store).
+        self._known: dict[str, list] = {}
+        self._plain: dict[str, bool] = {}
 
     def _commits_path(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
@@ -57,20 +60,27 @@ class TableStore:
         except AnalysisException:
             return None
 
+    def _records(self, name: str) -> list:
+        if name not in self._known:
+            commits = self.commits(name)
+            self._known[name] = ([] if commits is None else
+                                 [r.asDict() for r in commits.orderBy("committed_at", "version").collect()])
+        return self._known[name]
+
     def _ordered(self, name: str, without_tag: str | None = None) -> list:
-        commits = self.commits(name)
-        if commits is None:
-            return []
+        records = self._records(name)
         if without_tag is not None:
-            commits = commits.where(~F.col("tag").eqNullSafe(F.lit(without_tag)))
-        return commits.orderBy("committed_at", "version").collect()
+            records = [r for r in records if r["tag"] != without_tag]
+        return records
 
     def _plain_exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self._plain_path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        if name not in self._plain:
+            try:
+                self.spark.read.parquet(self._plain_path(name)).schema
+                self._plain[name] = True
+            except AnalysisException:
+                self._plain[name] = False
+        return self._plain[name]
 
     def live_paths(self, name: str, without_tag: str | None = None) -> list[str]:
         """Folders making up the current contents: the newest whole version and later parts.
@@ -96,8 +106,7 @@ class TableStore:
         return records[-1]["version"] if records and records[-1]["kind"] != "drop" else None
 
     def has_tag(self, name: str, tag: str) -> bool:
-        commits = self.commits(name)
-        return commits is not None and commits.where(F.col("tag") == tag).limit(1).count() > 0
+        return any(r["tag"] == tag for r in self._records(name))
 
     def exists(self, name: str) -> bool:
         records = self._ordered(name)
@@ -115,8 +124,11 @@ class TableStore:
         return reader.parquet(*paths)
 
     def _commit(self, name: str, version: str, stamp: dt.datetime, tag: str | None, kind: str) -> None:
-        record = self.spark.createDataFrame([(version, stamp.replace(tzinfo=None), tag, kind)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._commits_path(name))
+        known = self._records(name)
+        row = (version, stamp.replace(tzinfo=None), tag, kind)
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+            self._commits_path(name))
+        known.append(dict(zip(COMMIT_SCHEMA.fieldNames(), row)))
 
     def _new_folder(self, name: str) -> tuple[str, dt.datetime]:
         stamp = dt.datetime.now(dt.timezone.utc)
