@@ -22,6 +22,16 @@ from shopledger.sources.tables import ShopTables, add_missing_columns, check_sch
 
 REPORTS = ("customer_stats", "product_stats", "top_products", "recent_sales")
 
+# Column each stored table is sorted by inside its files, so that Parquet's
+# per-row-group min/max statistics let date filters and key lookups skip data.
+CLUSTER_BY = {
+    "categories": "category_id",
+    "products": "product_id",
+    "customers": "customer_id",
+    "shop_orders": "order_date",
+    "order_items": "order_id",
+}
+
 
 def _count_rows(spark: SparkSession, counts: list[tuple[str, int]], names: tuple[str, str]) -> DataFrame:
     return spark.createDataFrame(counts, f"{names[0]} string, {names[1]} bigint")
@@ -65,7 +75,7 @@ def ingest_shop_tables(spark: SparkSession, source: str, store: TableStore, rese
         drop_shop_tables(store)
     counts = []
     for name in SHOP_TABLES:
-        distinct = frames[name].distinct()
+        distinct = frames[name].distinct().sortWithinPartitions(CLUSTER_BY[name])
         version = store.write(distinct, name)
         read = frames[name].count()
         written = spark.read.parquet(version).count()
