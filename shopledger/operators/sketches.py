@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import line_value
@@ -74,32 +74,60 @@ def approx_top_products(items: DataFrame, share: float = 0.01) -> DataFrame:
             .select("product_id", F.col("units").cast("bigint").alias("units")))
 
 
+# Candidate blends of the daily sales rates over the last 30, 90 and 365 days.
+FORECAST_BLENDS = ((1.0, 0.0, 0.0), (0.0, 1.0, 0.0), (0.0, 0.0, 1.0),
+                   (0.5, 0.3, 0.2), (0.2, 0.3, 0.5), (1 / 3, 1 / 3, 1 / 3))
+RATE_WINDOWS = (30, 90, 365)
+
+
 def product_demand_forecast(products: DataFrame, orders: DataFrame, items: DataFrame,
-                            as_of: dt.date, horizon_days: int = 30) -> DataFrame:
+                            as_of: dt.date, horizon_days: int = 30, backtests: int = 3) -> DataFrame:
     """Units each product is expected to sell over the next ``horizon_days`` days.
 
-    The forecast blends the daily sales rates of the last 30, 90 and 365 days
-    before ``as_of`` (weights 0.5, 0.3, 0.2), so a recent surge counts most
-    while a long history steadies slow sellers.  ``restock_units`` is what the
-    current stock lacks to cover the forecast.  Products without sales in the
-    last year forecast 0.
+    The forecast is a blend of the product's daily sales rates over the last
+    30, 90 and 365 days before ``as_of``.  Which blend is used is learnt from
+    the data: every candidate blend is backtested on the ``backtests``
+    periods of ``horizon_days`` days before ``as_of`` (forecast from each
+    period's start, compared with what then sold), and the blend with the
+    lowest total absolute error wins.  ``restock_units`` is what the current
+    stock lacks to cover the forecast.
+
+    One aggregation per product computes every window sum at once, and one
+    global aggregate row holds the candidates' errors, so the whole forecast
+    is two passes over the recent lines.
     """
-    start = F.date_sub(F.lit(as_of), 365)
-    window_orders = orders.where((F.col("order_date") > start) & (F.col("order_date") <= F.lit(as_of)))
+    earliest = F.date_sub(F.lit(as_of), backtests * horizon_days + max(RATE_WINDOWS))
+    window_orders = orders.where((F.col("order_date") > earliest) & (F.col("order_date") <= F.lit(as_of)))
     lines = counted_lines(window_orders, items).where(F.col("product_id").isNotNull())
     age = F.datediff(F.lit(as_of), F.col("order_date"))
-    rates = lines.groupBy("product_id").agg(
-        F.sum(F.when(age < 30, F.col("quantity")).otherwise(0)).alias("units_30d"),
-        F.sum(F.when(age < 90, F.col("quantity")).otherwise(0)).alias("units_90d"),
-        F.sum("quantity").alias("units_365d"))
-    daily = (F.lit(0.5) * F.col("units_30d") / 30 + F.lit(0.3) * F.col("units_90d") / 90
-             + F.lit(0.2) * F.col("units_365d") / 365)
-    forecast = F.round(daily * horizon_days, 1)
-    return (products.select("product_id", F.col("name").alias("product_name"), "stock")
-            .join(rates, "product_id", "left")
-            .na.fill(0, ["units_30d", "units_90d", "units_365d"])
-            .withColumn("forecast_units", forecast.cast("double"))
+
+    def units_between(newest: int, oldest: int) -> Column:
+        """Units sold from ``oldest`` days (exclusive) to ``newest`` days (inclusive) before as_of."""
+        return F.sum(F.when((age >= newest) & (age < oldest), F.col("quantity")).otherwise(0))
+
+    sums = []
+    for k in range(backtests + 1):
+        start = k * horizon_days
+        sums += [units_between(start, start + w).alias(f"w{w}_{k}") for w in RATE_WINDOWS]
+        if k > 0:
+            sums.append(units_between(start - horizon_days, start).alias(f"actual_{k}"))
+    per_product = (products.select("product_id", F.col("name").alias("product_name"), "stock")
+                   .join(lines.groupBy("product_id").agg(*sums), "product_id", "left").na.fill(0))
+
+    def predicted(blend: tuple[float, float, float], k: int) -> Column:
+        rate = sum(F.lit(b) * F.col(f"w{w}_{k}") / w for b, w in zip(blend, RATE_WINDOWS))
+        return rate * horizon_days
+
+    errors = per_product.agg(*[
+        sum(F.sum(F.abs(predicted(blend, k) - F.col(f"actual_{k}"))) for k in range(1, backtests + 1))
+        .alias(f"e{i}") for i, blend in enumerate(FORECAST_BLENDS)]).first()
+    best = min(range(len(FORECAST_BLENDS)), key=lambda i: (errors[f"e{i}"], i))
+    blend = FORECAST_BLENDS[best]
+    method = "blend " + "/".join(f"{b:.2f}" for b in blend)
+    return (per_product
+            .withColumn("forecast_units", F.round(predicted(blend, 0), 1).cast("double"))
             .withColumn("restock_units",
                         F.greatest(F.ceil(F.col("forecast_units") - F.col("stock")), F.lit(0)).cast("bigint"))
-            .select("product_id", "product_name", "stock", "units_30d", "units_90d", "units_365d",
-                    "forecast_units", "restock_units"))
+            .select("product_id", "product_name", "stock", F.col("w30_0").alias("units_30d"),
+                    F.col("w90_0").alias("units_90d"), F.col("w365_0").alias("units_365d"),
+                    "forecast_units", "restock_units", F.lit(method).alias("method")))

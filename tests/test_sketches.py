@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -78,18 +79,20 @@ def test_top_products_by_units(spark):
         assert abs(units - exact[pid]) <= 0.001 * total
 
 
-def test_demand_forecast_matches_a_brute_force_blend(spark):
-    # Made-up history: product 1 sells 3 units 10 days before the reference day and 6 units 200 days before.
-    t = shop(spark,
-             products=[(1, None, "Mug", money("1.00"), 2), (2, None, "Pen", money("1.00"), 5)],
-             orders=[(1, 1, day("2025-12-21")), (2, 1, day("2025-06-14")), (3, 1, day("2023-01-01"))],
-             items=[(1, 1, 1, 3, money("1.00")), (2, 2, 1, 6, money("1.00")), (3, 3, 2, 50, money("1.00"))])
+def test_demand_forecast_picks_the_blend_with_the_lowest_backtest_error(spark):
+    # Made-up history: product 1 sells 30 units in each of the four 30-day periods before the reference
+    # day and nothing earlier, so the 30-day rate predicts every backtest period exactly.
+    orders, items = [], []
+    for k in range(4):
+        orders.append((k + 1, 1, day("2025-12-31") - dt.timedelta(days=30 * k + 1)))
+        items.append((k + 1, k + 1, 1, 30, money("1.00")))
+    t = shop(spark, products=[(1, None, "Mug", money("1.00"), 10), (2, None, "Pen", money("1.00"), 5)],
+             orders=orders, items=items)
     rows = {r.product_id: r for r in sketches.product_demand_forecast(
         t.products, t.orders, t.items, day("2025-12-31")).collect()}
-    expected_daily = 0.5 * 3 / 30 + 0.3 * 3 / 90 + 0.2 * 9 / 365
-    assert rows[1].forecast_units == pytest.approx(round(expected_daily * 30, 1))
-    assert (rows[1].units_30d, rows[1].units_90d, rows[1].units_365d) == (3, 3, 9)
-    assert rows[1].restock_units == max(0, -(-int((rows[1].forecast_units - 2) * 10) // 10))
+    assert rows[1].method == "blend 1.00/0.00/0.00"
+    assert (rows[1].units_30d, rows[1].units_90d, rows[1].units_365d) == (30, 90, 120)
+    assert rows[1].forecast_units == 30.0 and rows[1].restock_units == 20
     assert rows[2].forecast_units == 0 and rows[2].restock_units == 0
 
 
@@ -99,3 +102,21 @@ def test_sketch_counts_do_not_change_with_partitioning(spark):
     a = Counter(map(tuple, sketches.approx_daily_distinct_customers(t.orders).collect()))
     b = Counter(map(tuple, sketches.approx_daily_distinct_customers(t.orders.repartition(7)).collect()))
     assert a == b
+
+
+def test_demand_forecast_beats_naive_forecasts_on_held_out_days(spark):
+    path = os.path.join(data_dir(), "sf0.01")
+    t = load_shop(spark, path)
+    cutoff = day("2025-12-01")
+    forecast = {r.product_id: (r.forecast_units, r.units_365d) for r in sketches.product_demand_forecast(
+        t.products, t.orders, t.items, cutoff).collect()}
+    actual = dict(duck_views(path).execute("""
+        WITH o AS (SELECT DISTINCT order_id, order_date FROM shop_orders),
+        l AS (SELECT DISTINCT order_item_id, order_id, product_id, quantity FROM order_items)
+        SELECT l.product_id, SUM(l.quantity) FROM l JOIN o ON l.order_id = o.order_id
+        WHERE o.order_date > DATE '2025-12-01' AND o.order_date <= DATE '2025-12-31' GROUP BY 1""").fetchall())
+    blend = sum(abs(f - actual.get(p, 0)) for p, (f, _) in forecast.items())
+    zero = sum(abs(actual.get(p, 0)) for p in forecast)
+    yearly = sum(abs(y * 30 / 365 - actual.get(p, 0)) for p, (_, y) in forecast.items())
+    assert blend < zero
+    assert blend <= 1.05 * yearly
