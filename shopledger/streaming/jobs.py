@@ -246,9 +246,15 @@ def daily_sales_view(store: TableStore) -> DataFrame:
 
 
 def _check_arrival_order(store: TableStore, table: str, batch: DataFrame, tag: str) -> None:
-    if not store.exists(table):
+    """Refuses a batch holding a request at or below one already decided.
+
+    Batches are committed as parts in arrival order, so the highest decided
+    request is in the latest part; only that part is read.
+    """
+    parts = store.live_paths(table, without_tag=tag) if store.exists(table) else []
+    if not parts:
         return
-    done = store.read(table, without_tag=tag).agg(F.max("request_id")).first()[0]
+    done = store.spark.read.parquet(parts[-1]).agg(F.max("request_id")).first()[0]
     first = batch.agg(F.min("request_id")).first()[0]
     if done is not None and first is not None and first <= done:
         raise ValueError(f"request {first} arrived after request {done} was decided; "

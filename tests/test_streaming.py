@@ -104,3 +104,18 @@ def test_request_log_stream(spark):
                                      {"availableNow": True}))
     assert rows_of(store.read("routes")) == rows_of(request_bodies.parse_request_log(log))
     assert "password" not in " ".join(r.body or "" for r in store.read("quarantine").collect())
+
+
+def test_registration_stream_refuses_requests_out_of_order(spark):
+    folder = os.path.join(data_dir(), FOLDER)
+    work = tempfile.mkdtemp(prefix="stream-")
+    land(read_table(spark, folder, "signups"), "request_id", f"{work}/in", reverse=True)
+    store = TableStore(spark, f"{work}/out", base=folder)
+    query = streams.register_customers(source(spark, "signups", f"{work}/in"), store, f"{work}/ck",
+                                       {"availableNow": True})
+    try:
+        query.awaitTermination()
+    except Exception as error:
+        assert "request_id order" in str(error)
+    else:
+        assert query.exception() is not None and "request_id order" in str(query.exception())
