@@ -86,14 +86,31 @@ def product_stats(products: DataFrame, orders: DataFrame, items: DataFrame) -> D
                     "first_sold_date", "last_sold_date"))
 
 
-def ranked_top(df: DataFrame, order: list[Column], k: int) -> DataFrame:
+# Above this many rows a top-k is ranked by a distributed sort instead of
+# per-task top-k lists merged in one task.
+TOP_K_IN_MEMORY = 10_000
+
+
+def ranked_top(df: DataFrame, order: list[Column], k: int, in_memory: int = TOP_K_IN_MEMORY) -> DataFrame:
     """First ``k`` rows of ``df`` in ``order``, with a 1-based ``rank``.
 
-    The sort and limit run as a per-partition top-k merged at the end, so only
-    ``k`` rows ever meet in one place.
+    For small ``k`` the sort and limit run as a per-partition top-k merged at
+    the end, so only ``k`` rows per task ever meet in one place.  For large
+    ``k`` the rows are range-sorted and checkpointed with their partition
+    number; each partition is numbered on its own and shifted by the row
+    counts of the partitions before it (a table with one row per partition).
     """
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    if k <= in_memory:
+        top = df.orderBy(*order).limit(k)
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(*order)
+    ranked = (ordered.join(F.broadcast(offsets), "_part")
+              .withColumn("rank", (F.col("_offset") + F.row_number().over(inside)).cast("int")))
+    return ranked.where(F.col("rank") <= k).drop("_part", "_offset")
 
 
 def top_products(products: DataFrame, orders: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
