@@ -151,6 +151,20 @@ def _tables_before(store: TableStore, tag: str) -> ShopTables:
     return ShopTables(*(store.read(name, SCHEMAS[name], without_tag=tag) for name in SHOP_TABLES))
 
 
+def _highest_key(store: TableStore, name: str, key: str, without_tag: str) -> int:
+    """Highest ``key`` in ``name``, reading its parts newest first.
+
+    Appended parts only ever hold keys above everything before them, so the
+    newest part holding any row has the maximum; the whole table is read only
+    when no later part has a row.
+    """
+    for path in reversed(store.live_paths(name, without_tag)):
+        value = store.spark.read.schema(SCHEMAS[name]).parquet(path).agg(F.max(key)).first()[0]
+        if value is not None:
+            return int(value)
+    return 0
+
+
 def place_orders(store: TableStore, requests: DataFrame, as_of: dt.date, batch: str) -> DataFrame:
     """Places a request batch against the tables in ``store`` and commits the results.
 
@@ -161,8 +175,10 @@ def place_orders(store: TableStore, requests: DataFrame, as_of: dt.date, batch:
     are written, so rerunning a batch after a stop applies it exactly once.
     """
     tables = _tables_before(store, batch)
-    result = placement.place_orders(requests, tables.customers, tables.products, tables.orders,
-                                    tables.items, as_of)
+    result = placement.place_orders(
+        requests, tables.customers, tables.products, tables.orders, tables.items, as_of,
+        first_order_id=_highest_key(store, "shop_orders", "order_id", batch) + 1,
+        first_order_item_id=_highest_key(store, "order_items", "order_item_id", batch) + 1)
     products = (tables.products.drop("stock").join(result.stock, "product_id")
                 .select(*SCHEMAS["products"].fieldNames()))
     outputs = [("shop_orders", result.new_orders, store.append), ("order_items", result.new_items, store.append),
