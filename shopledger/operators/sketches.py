@@ -17,9 +17,10 @@ from shopledger.functions.money import line_value
 from shopledger.operators.sales import counted_lines
 from shopledger.sources.tables import lines_by_order, unique_lines, unique_orders
 
-# Relative standard deviation of the distinct-count sketches: with 1% the
-# estimate is within 10% of the exact count far more often than 95% of the time.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches.  3% keeps 95% of
+# estimates within about 6% of the exact count, while each group's sketch
+# stays at 2^11 registers (about 1.5 KB); 1% would cost 2^14 registers per group.
+DISTINCT_RSD = 0.03
 # Rank accuracy of the quantile sketch: rank error at most N / 10000.
 QUANTILE_ACCURACY = 10_000
 
