@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.tokens import PieceTokenizer
+from shopledger.llm.tokens import shared_tokenizer
 
 # Windows that are balanced together: enough to even out lengths, few enough to merge quickly.
 WINDOWS_AT_ONCE = 64
@@ -142,7 +142,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | os.PathLike, *, end_id: int
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceTokenizer(definition.value)
+        encoder = shared_tokenizer(definition.value)
         end = end_id.to_bytes(ID_BYTES, "little")
         sequence = TaskContext.get().partitionId() << 33
         documents = ((doc_id.as_py(), encoder.encode(text.as_py()) + end)

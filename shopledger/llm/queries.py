@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import (chat, decontamination, line_dedup, packing, pii, quality, simhash, token_files, warc)
+from shopledger.llm import (chat, decontamination, line_dedup, packing, pii, quality, simhash, suffix_dedup,
+                            token_files, warc)
 from shopledger.session import scratch_path
 
 
@@ -32,6 +33,12 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
                          "offset")
 
 
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the bytes of any 200-byte string that starts more than once."""
+    cleaned = suffix_dedup.remove_repeated_strings(read(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids written to seekable compressed files and read back: one row per document."""
     files = token_files.write_token_files(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm.storage import new_file, open_file
-from shopledger.llm.tokens import PieceTokenizer
+from shopledger.llm.tokens import shared_tokenizer
 
 # Fixed numbers of the seekable format: skippable frame, seek table, "checksums present".
 SKIPPABLE, SEEKABLE, WITH_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
@@ -111,7 +111,7 @@ def write_token_files(docs: DataFrame, tokenizer: str | os.PathLike, folder: str
     definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = PieceTokenizer(definition.value), end_id.to_bytes(4, "little")
+        encoder, end = shared_tokenizer(definition.value), end_id.to_bytes(4, "little")
         part = TaskContext.get().partitionId()
         first = next((b for b in batches if b.num_rows), None)
         if first is None:

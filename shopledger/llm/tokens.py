@@ -14,6 +14,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -23,7 +24,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the space before it; else white space up to the last character before a word.
 SPACED_PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Characters of pieces to keep; beyond it the cache starts anew.
-CACHE_CHARS = 4_000_000
+CACHE_CHARS = 8_000_000
 
 
 def _cutter(definition: dict) -> Callable[[str], list[str]]:
@@ -33,7 +34,7 @@ def _cutter(definition: dict) -> Callable[[str], list[str]]:
         return SPACED_PIECE.findall
     steps = before.get("pretokenizers") or [{}]
     if steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed" and steps[0].get("invert") \
-            and r"[^\s\p{L}\p{N}]+" in str(steps[0].get("pattern")):  # white space belongs to no token
+            and r"[^\s\p{L}\p{N}]+" in steps[0]["pattern"].get("Regex", ""):  # white space belongs to no token
         return lambda text: text.replace("\n", " ").split(" ")
     return lambda text: [text]
 
@@ -50,7 +51,7 @@ class PieceTokenizer:
         self._chars = 0
 
     def _learn(self, pieces: list[str]) -> None:
-        new = list(set(pieces) - self._known.keys())
+        new = [p for p in set(pieces) if p not in self._known]
         self._chars += sum(map(len, new))
         if self._chars > CACHE_CHARS:
             self._known.clear()
@@ -69,3 +70,9 @@ class PieceTokenizer:
         except KeyError:
             self._learn(pieces)
             return b"".join([self._known[p] for p in pieces])
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(definition: str) -> PieceTokenizer:
+    """One tokenizer per Python worker, so that later tasks find the pieces of earlier ones."""
+    return PieceTokenizer(definition)
