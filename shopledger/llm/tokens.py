@@ -57,7 +57,7 @@ class PieceTokenizer:
             self._known.clear()
             new = list(set(pieces))
             self._chars = sum(map(len, new))
-        for piece, encoded in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
+        for piece, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self._known[piece] = np.array(encoded.ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
