@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.joins import broadcast_if_small
 from shopledger.functions.keys import assign_keys, max_key
 
-CATEGORY_PATH = r"^/categories/([^/]+)$"
+CATEGORY_PATH = r"^/categories/([^/]+)\z"
 
 
 def product_catalog(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def category_lookup(request_log: DataFrame, categories: DataFrame) -> DataFrame:
     segment = F.regexp_extract("path", CATEGORY_PATH, 1)
     asked = (request_log.where((F.col("method") == "GET") & F.col("path").rlike(CATEGORY_PATH))
              .select("request_id",
-                     F.when(segment.rlike(r"^[0-9]+$"), segment.try_cast("bigint"))
+                     F.when(segment.rlike(r"^[0-9]+\z"), segment.try_cast("bigint"))
                      .alias("category_id")))
     names = broadcast_if_small(categories.select("category_id", F.col("name").alias("_name"),
                                                  F.lit(True).alias("_found")))

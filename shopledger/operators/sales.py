@@ -297,4 +297,4 @@ def stock_cover_days(products: DataFrame, orders: DataFrame, items: DataFrame, a
             .join(units, "product_id", "left")
             .select("product_id", "product_name", "stock", sold.alias("units_in_window"),
                     (sold / F.lit(window_days)).alias("daily_rate"),
-                    F.when(sold > 0, F.col("stock") * F.lit(window_days) / sold).alias("cover_days")))
+                    F.when(sold > 0, F.col("stock").cast("bigint") * F.lit(window_days) / sold).alias("cover_days")))

@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 
 from shopledger.functions.keys import assign_keys, max_key
 from shopledger.operators import accounts, audits, catalog, history, placement, sales
+from shopledger.operators.loading import skip_conflicts
 from shopledger.plans.store import TableStore
 from shopledger.sources import request_bodies
 from shopledger.sources.schemas import SCHEMAS, SHOP_TABLES
-from shopledger.sources.tables import ShopTables, add_missing_columns, check_schema, read_table
+from shopledger.sources.tables import ShopTables, add_missing_columns, check_schema, read_table, unique_lines
 
 REPORTS = ("customer_stats", "product_stats", "top_products", "recent_sales")
 
@@ -147,6 +148,11 @@ def export_order_history_json(tables: ShopTables, store: TableStore, name: str =
     return store.spark.read.schema(ORDER_DETAILS_SCHEMA).json(version)
 
 
+def batch_tag(job: str, batch: str) -> str:
+    """The tag of a job's writes for ``batch``; other jobs with a batch of that name are not concerned."""
+    return f"{job}/{batch}"
+
+
 def _tables_before(store: TableStore, tag: str) -> ShopTables:
     return ShopTables(*(store.read(name, SCHEMAS[name], without_tag=tag) for name in SHOP_TABLES))
 
@@ -170,10 +176,14 @@ def place_orders(store: TableStore, requests: DataFrame, as_of: dt.date, batch:
 
     New orders, lines, receipts, rejects and outcomes are appended and the
     products table gets a new version with the stock after the batch, all
-    tagged with ``batch``.  The batch is decided against the tables as they
-    were before any write tagged ``batch``, and only outputs not yet committed
+    tagged with the job and ``batch``.  The batch is decided against the tables
+    as they were before any such write, and only outputs not yet committed
     are written, so rerunning a batch after a stop applies it exactly once.
+    Returns the committed outcomes; a finished batch is not decided again.
     """
+    batch = batch_tag("place_orders", batch)
+    if store.has_tag("placement_outcomes", batch):  # written last
+        return store.read_tagged("placement_outcomes", batch)
     tables = _tables_before(store, batch)
     result = placement.place_orders(
         requests, tables.customers, tables.products, tables.orders, tables.items, as_of,
@@ -187,23 +197,26 @@ def place_orders(store: TableStore, requests: DataFrame, as_of: dt.date, batch:
     for name, df, commit in outputs:
         if not store.has_tag(name, batch):
             commit(df, name, tag=batch)
-    return result.outcomes
+    return store.read_tagged("placement_outcomes", batch)
 
 
 def register_customers(store: TableStore, signups: DataFrame, batch: str) -> DataFrame:
     """Registers a sign-up batch against the customers in ``store``; appends customers and decisions.
 
     Registered customers get role ``customer``; no password or secret is stored.
+    Returns the committed decisions; a finished batch is not decided again.
     """
+    batch = batch_tag("register_customers", batch)
+    if store.has_tag("registrations", batch):  # written last
+        return store.read_tagged("registrations", batch)
     customers = store.read("customers", SCHEMAS["customers"], without_tag=batch)
     decided = accounts.register_customers(signups, customers).checkpoint(eager=True)
     added = decided.where(F.col("status") == "registered").select(
         "customer_id", "first_name", "last_name", "email", F.lit("customer").alias("role"))
     if not store.has_tag("customers", batch):
         store.append(added, "customers", tag=batch)
-    if not store.has_tag("registrations", batch):
-        store.append(decided.drop("first_name", "last_name"), "registrations", tag=batch)
-    return decided.drop("first_name", "last_name")
+    store.append(decided.drop("first_name", "last_name"), "registrations", tag=batch)
+    return store.read_tagged("registrations", batch)
 
 
 def erase_customers(tables: ShopTables, requests: DataFrame, store: TableStore) -> DataFrame:
@@ -217,11 +230,65 @@ def erase_customers(tables: ShopTables, requests: DataFrame, store: TableStore)
     return report
 
 
-def create_categories(tables: ShopTables, requests: DataFrame, store: TableStore) -> DataFrame:
-    decided = catalog.create_categories(requests, tables.categories).checkpoint(eager=True)
-    added = decided.where(F.col("status") == "created").select("category_id", "name")
-    store.append(added, "categories")
-    return decided
+def delete_unused_customers(tables: ShopTables, requests: DataFrame, store: TableStore) -> DataFrame:
+    """Deletes requested customers without orders: writes the remaining customers and the decisions."""
+    restriction = accounts.delete_customers_restrict(requests, tables.customers, tables.orders)
+    report = restriction.report.checkpoint(eager=True)
+    store.write(restriction.customers, "customers")
+    store.write(report, "restricted_erasures")
+    return report
+
+
+def load_customers(batch: DataFrame, store: TableStore) -> DataFrame:
+    """Appends the customers of a bulk load that clash with none before them; writes the others apart."""
+    existing = store.read("customers", SCHEMAS["customers"]) if store.exists("customers") else None
+    kept, skipped = skip_conflicts(batch, ["customer_id", "email"], "customer_id", existing)
+    columns = SCHEMAS["customers"].fieldNames()
+    store.append(skipped.select(*columns), "skipped_customers")
+    return store.spark.read.parquet(store.append(kept.select(*columns), "customers"))
+
+
+def backfill_item_prices(tables: ShopTables, store: TableStore) -> DataFrame:
+    """Writes the order lines with missing prices filled from the catalog as a new version."""
+    return store.spark.read.parquet(
+        store.write(audits.backfill_item_prices(tables.items, tables.products), "order_items"))
+
+
+def clean_order_items(tables: ShopTables, store: TableStore) -> DataFrame:
+    """Writes clean lines as one table and quarantined lines, with the rule they break, as another."""
+    status = audits.clean_order_items(tables.items, tables.orders, tables.products)
+    lines = unique_lines(tables.items).join(status, "order_item_id").checkpoint(eager=True)
+    store.write(lines.where("status = 'clean'").drop("status"), "clean_order_items")
+    store.write(lines.where("status != 'clean'"), "quarantined_order_items")
+    return lines.select("order_item_id", "status")
+
+
+def create_categories(store: TableStore, requests: DataFrame, batch: str) -> DataFrame:
+    """Decides a batch of category requests, numbering from the categories in ``store``; appends the created ones.
+
+    Returns the committed decisions; a finished batch is not applied again.
+    """
+    batch = batch_tag("create_categories", batch)
+    if not store.has_tag("category_outcomes", batch):
+        categories = store.read("categories", SCHEMAS["categories"], without_tag=batch)
+        decided = catalog.create_categories(requests, categories).checkpoint(eager=True)
+        if not store.has_tag("categories", batch):
+            added = decided.where(F.col("status") == "created").select("category_id", "name")
+            store.append(added, "categories", tag=batch)
+        store.append(decided, "category_outcomes", tag=batch)
+    return store.read_tagged("category_outcomes", batch)
+
+
+def _quarantined(parsed: DataFrame, path: str) -> DataFrame:
+    """The malformed bodies among ``parsed``; texts that can hold a password are withheld."""
+    body = F.lit(None).cast("string") if path.startswith("/users") else F.col("body")
+    return parsed.where("malformed").select("request_id", F.lit(path).alias("path"), body.alias("body"))
+
+
+def keep_bodies(parsed: DataFrame, path: str, store: TableStore) -> DataFrame:
+    """Writes the malformed bodies of one route to the quarantine and returns the typed requests."""
+    store.append(_quarantined(parsed, path), "quarantine")
+    return parsed.drop("body")
 
 
 def parse_request_log(request_log: DataFrame, store: TableStore, tag: str | None = None,
@@ -229,7 +296,7 @@ def parse_request_log(request_log: DataFrame, store: TableStore, tag: str | None
     """Routes every logged call and writes typed request tables plus a quarantine of bad bodies.
 
     Passwords are never written: only the named sign-up fields are kept, and
-    quarantined bodies of sign-up calls are withheld.  With ``append`` the
+    quarantined bodies of sign-up and login calls are withheld.  With ``append`` the
     outputs are added to the tables (one micro-batch of a stream); outputs
     already committed under ``tag`` are not written again.
     """
@@ -237,18 +304,15 @@ def parse_request_log(request_log: DataFrame, store: TableStore, tag: str | None
     orders = request_bodies.parse_order_bodies(routed)
     signups = request_bodies.parse_signup_bodies(routed)
     categories = request_bodies.parse_category_bodies(routed)
-    quarantine = (orders.where("malformed").select("request_id", F.lit("/orders").alias("path"), "body")
-                  .unionByName(categories.where("malformed")
-                               .select("request_id", F.lit("/categories").alias("path"), "body"))
-                  .unionByName(signups.where("malformed")
-                               .select("request_id", F.lit("/users").alias("path"),
-                                       F.lit(None).cast("string").alias("body"))))
+    logins = request_bodies.parse_login_bodies(routed)
+    quarantine = (_quarantined(orders, "/orders").unionByName(_quarantined(categories, "/categories"))
+                  .unionByName(_quarantined(signups, "/users")).unionByName(_quarantined(logins, "/users/login")))
     routes = request_bodies.parse_request_log(request_log)
     outputs = [
         ("order_requests", orders.where(~F.col("malformed")).drop("malformed", "body")),
         ("signups", signups.where(~F.col("malformed")).drop("malformed", "body")),
         ("category_requests", categories.where(~F.col("malformed")).drop("malformed", "body")),
-        ("login_emails", request_bodies.parse_login_emails(routed)),
+        ("login_emails", logins.drop("malformed", "body")),
         ("quarantine", quarantine),
         ("routes", routes),
     ]

@@ -39,6 +39,11 @@ def _scratch_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, scratch_path(spark, label))
 
 
+def _store_over(spark: SparkSession, folder: str, label: str) -> TableStore:
+    """A store that starts from the tables in ``folder`` and writes below the checkpoint folder."""
+    return TableStore(spark, scratch_path(spark, label), base=folder)
+
+
 # Sales reports
 
 def customer_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,9 +158,8 @@ def category_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_categories(spark: SparkSession, folder: str) -> DataFrame:
-    t = _shop(spark, folder)
-    return jobs.create_categories(t, read_table(spark, folder, "category_requests"),
-                                  _scratch_store(spark, "categories"))
+    return jobs.create_categories(_store_over(spark, folder, "categories"),
+                                  read_table(spark, folder, "category_requests"), "all")
 
 
 def order_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,19 +193,15 @@ def ingest_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_shop_schema(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.apply_shop_schema(TableStore(spark, folder))
+    return jobs.apply_shop_schema(_store_over(spark, folder, "schema"))
 
 
 def migrate_item_prices(spark: SparkSession, folder: str) -> DataFrame:
-    store = _scratch_store(spark, "migration")
-    t = _shop(spark, folder)
-    store.write(t.items, "order_items")
-    store.write(t.products, "products")
-    return jobs.migrate_item_prices(store)
+    return jobs.migrate_item_prices(_store_over(spark, folder, "migration"))
 
 
 def load_customers_skip_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return accounts.load_customers_skip_conflicts(read_table(spark, folder, "customers"))
+    return jobs.load_customers(read_table(spark, folder, "customers"), _scratch_store(spark, "customers"))
 
 
 # Request log
@@ -211,15 +211,18 @@ def parse_request_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_order_bodies(spark: SparkSession, folder: str) -> DataFrame:
-    return request_bodies.parse_order_bodies(read_table(spark, folder, "request_log")).drop("body")
+    return jobs.keep_bodies(request_bodies.parse_order_bodies(read_table(spark, folder, "request_log")),
+                            "/orders", _scratch_store(spark, "order-bodies"))
 
 
 def parse_signup_bodies(spark: SparkSession, folder: str) -> DataFrame:
-    return request_bodies.parse_signup_bodies(read_table(spark, folder, "request_log")).drop("body")
+    return jobs.keep_bodies(request_bodies.parse_signup_bodies(read_table(spark, folder, "request_log")),
+                            "/users", _scratch_store(spark, "signup-bodies"))
 
 
 def parse_category_bodies(spark: SparkSession, folder: str) -> DataFrame:
-    return request_bodies.parse_category_bodies(read_table(spark, folder, "request_log")).drop("body")
+    return jobs.keep_bodies(request_bodies.parse_category_bodies(read_table(spark, folder, "request_log")),
+                            "/categories", _scratch_store(spark, "category-bodies"))
 
 
 # Accounts
@@ -229,8 +232,8 @@ def validate_registrations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return accounts.register_customers(read_table(spark, folder, "signups"),
-                                       read_table(spark, folder, "customers")).drop("first_name", "last_name")
+    return jobs.register_customers(_store_over(spark, folder, "registrations"),
+                                   read_table(spark, folder, "signups"), "all")
 
 
 def lookup_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,15 +242,13 @@ def lookup_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delete_customers_cascade(spark: SparkSession, folder: str) -> DataFrame:
-    t = _shop(spark, folder)
-    return accounts.delete_customers_cascade(read_table(spark, folder, "erasure_requests"),
-                                             t.customers, t.orders, t.items).report
+    return jobs.erase_customers(_shop(spark, folder), read_table(spark, folder, "erasure_requests"),
+                                _scratch_store(spark, "erasures"))
 
 
 def delete_customers_restrict(spark: SparkSession, folder: str) -> DataFrame:
-    t = _shop(spark, folder)
-    return accounts.delete_customers_restrict(read_table(spark, folder, "erasure_requests"),
-                                              t.customers, t.orders).report
+    return jobs.delete_unused_customers(_shop(spark, folder), read_table(spark, folder, "erasure_requests"),
+                                        _scratch_store(spark, "restricted-erasures"))
 
 
 def email_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,9 +287,8 @@ def order_receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_orders(spark: SparkSession, folder: str) -> DataFrame:
-    t = _shop(spark, folder)
-    return placement.place_orders(_requests(spark, folder), t.customers, t.products, t.orders, t.items,
-                                  closing_date(t.orders)).outcomes
+    return jobs.place_orders(_store_over(spark, folder, "placement"), _requests(spark, folder),
+                             closing_date(read_table(spark, folder, "shop_orders")), "all")
 
 
 def placement_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,8 +310,7 @@ def stock_contention(spark: SparkSession, folder: str) -> DataFrame:
 # Backfill and data quality
 
 def backfill_item_prices(spark: SparkSession, folder: str) -> DataFrame:
-    t = _shop(spark, folder)
-    return audits.backfill_item_prices(t.items, t.products)
+    return jobs.backfill_item_prices(_shop(spark, folder), _scratch_store(spark, "prices"))
 
 
 def count_null_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,8 +344,7 @@ def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    t = _shop(spark, folder)
-    return audits.clean_order_items(t.items, t.orders, t.products)
+    return jobs.clean_order_items(_shop(spark, folder), _scratch_store(spark, "clean-lines"))
 
 
 def price_drift(spark: SparkSession, folder: str) -> DataFrame:

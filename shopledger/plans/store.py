@@ -57,7 +57,9 @@ class TableStore:
     def commits(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _records(self, name: str) -> list:
@@ -78,7 +80,9 @@ class TableStore:
             try:
                 self.spark.read.parquet(self._plain_path(name)).schema
                 self._plain[name] = True
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._plain[name] = False
         return self._plain[name]
 
@@ -116,13 +120,18 @@ class TableStore:
 
     def read(self, name: str, schema: T.StructType | None = None, without_tag: str | None = None) -> DataFrame:
         paths = self.live_paths(name, without_tag)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        # Parts may have been written before a column was added; no part's column is lost.
+        reader = self.spark.read.option("mergeSchema", "true") if schema is None else self.spark.read.schema(schema)
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no data in {self.root}")
             return self.spark.createDataFrame([], schema)
         return reader.parquet(*paths)
 
+    def read_tagged(self, name: str, tag: str) -> DataFrame:
+        """The rows committed under ``tag``."""
+        return self.spark.read.parquet(*[r["version"] for r in self._records(name) if r["tag"] == tag])
+
     def _commit(self, name: str, version: str, stamp: dt.datetime, tag: str | None, kind: str) -> None:
         known = self._records(name)
         row = (version, stamp.replace(tzinfo=None), tag, kind)

@@ -50,7 +50,13 @@ def integer_member(obj: Column, key: str, type_name: str) -> Column:
                   F.try_variant_get(value, "$", type_name))
 
 
+def _accept_repeated_keys(request_log: DataFrame) -> None:
+    """Lets the session's JSON parser keep the last value of a repeated key, as web servers do."""
+    request_log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _route_rows(request_log: DataFrame, path: str) -> DataFrame:
+    _accept_repeated_keys(request_log)
     return request_log.where((F.col("method") == "POST") & (F.col("path") == path))
 
 
@@ -102,12 +108,18 @@ def parse_category_bodies(request_log: DataFrame) -> DataFrame:
                     F.col("_obj").isNull().alias("malformed"), "body"))
 
 
-def parse_login_emails(request_log: DataFrame) -> DataFrame:
+def parse_login_bodies(request_log: DataFrame) -> DataFrame:
     """``POST /users/login`` calls with the normalised address, NULL when absent or invalid."""
-    raw = string_member(json_object(F.col("body")), "email")
-    return (_route_rows(request_log, "/users/login").withColumn("_raw", raw)
+    return (_route_rows(request_log, "/users/login").withColumn("_obj", json_object(F.col("body")))
+            .withColumn("_raw", string_member(F.col("_obj"), "email"))
             .select("request_id",
-                    F.when(is_valid_email(F.col("_raw")), normalise_email(F.col("_raw"))).alias("email")))
+                    F.when(is_valid_email(F.col("_raw")), normalise_email(F.col("_raw"))).alias("email"),
+                    F.col("_obj").isNull().alias("malformed"), "body"))
+
+
+def parse_login_emails(request_log: DataFrame) -> DataFrame:
+    """The addresses of ``POST /users/login`` calls."""
+    return parse_login_bodies(request_log).select("request_id", "email")
 
 
 def normalise_route(method: Column, path: Column) -> Column:
@@ -124,6 +136,7 @@ def parse_request_log(request_log: DataFrame) -> DataFrame:
     ``malformed``: a POST whose body is not exactly one JSON object;
     ``no_body``: any other call without a body; else ``ok``.
     """
+    _accept_repeated_keys(request_log)
     obj = json_object(F.col("body"))
     status = (F.when((F.col("method") == "POST") & obj.isNull(), "malformed")
               .when(F.col("body").isNull(), "no_body")

@@ -1,7 +1,7 @@
 """Continuous versions of the shop's jobs on Structured Streaming.
 
 Every stream runs its micro-batches through ``foreachBatch`` into a
-``TableStore`` and tags each write with the batch id.  Spark's checkpoint
+``TableStore`` and tags each write with the stream's checkpoint and batch id.  Spark's checkpoint
 records which batches ran; if a batch is replayed after a stop, writes that
 already carry its tag are skipped, so no row is written twice.
 
@@ -36,6 +36,11 @@ from shopledger.plans.store import TableStore
 from shopledger.sources.tables import unique_orders
 
 
+def _batch(checkpoint: str, batch_id: int) -> str:
+    """The name of a micro-batch: batch numbers start anew in every stream and checkpoint folder."""
+    return f"{checkpoint.rstrip('/')}/{batch_id}"
+
+
 def _start(stream: DataFrame, handle, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
@@ -47,7 +52,7 @@ def parse_request_log(log_stream: DataFrame, store: TableStore, checkpoint: str,
     """Continuously routes logged calls and appends typed requests and quarantined bodies."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        jobs.parse_request_log(batch, store, tag=f"batch-{batch_id}", append=True)
+        jobs.parse_request_log(batch, store, tag=_batch(checkpoint, batch_id), append=True)
 
     return _start(log_stream, handle, checkpoint, trigger)
 
@@ -137,7 +142,7 @@ def product_sales(items_stream: DataFrame, orders: DataFrame, products: DataFram
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _merge_totals(store, "product_sales_totals", batch, "product_id",
-                      ["orders", "units", "cents", "priced"], ["first_date"], ["last_date"], f"batch-{batch_id}")
+                      ["orders", "units", "cents", "priced"], ["first_date"], ["last_date"], _batch(checkpoint, batch_id))
 
     return _start(deltas, handle, checkpoint, trigger)
 
@@ -233,7 +238,7 @@ def daily_sales(orders_stream: DataFrame, items_stream: DataFrame, store: TableS
     def handle(batch: DataFrame, batch_id: int) -> None:
         _merge_totals(store, "daily_sales_totals", batch, "order_date",
                       ["orders_placed", "orders_with_lines", "units", "cents", "priced"], [], [],
-                      f"batch-{batch_id}")
+                      _batch(checkpoint, batch_id))
 
     return _start(deltas, handle, checkpoint, trigger)
 
@@ -266,8 +271,8 @@ def register_customers(signups_stream: DataFrame, store: TableStore, checkpoint:
     """Registers sign-ups as they arrive; addresses taken in earlier batches stay taken."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        _check_arrival_order(store, "registrations", batch, tag)
+        tag = _batch(checkpoint, batch_id)
+        _check_arrival_order(store, "registrations", batch, jobs.batch_tag("register_customers", tag))
         jobs.register_customers(store, batch, tag)
 
     return _start(signups_stream, handle, checkpoint, trigger)
@@ -278,8 +283,8 @@ def place_orders(requests_stream: DataFrame, store: TableStore, as_of: dt.date,
     """Places order requests as they arrive, carrying stock and key counters between batches."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        _check_arrival_order(store, "placement_outcomes", batch, tag)
+        tag = _batch(checkpoint, batch_id)
+        _check_arrival_order(store, "placement_outcomes", batch, jobs.batch_tag("place_orders", tag))
         jobs.place_orders(store, batch, as_of, tag)
 
     return _start(requests_stream, handle, checkpoint, trigger)

@@ -20,17 +20,11 @@ def strict_object(body):
     if body is None:
         return None
 
-    def no_repeats(pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            raise ValueError("repeated key")
-        return dict(pairs)
-
     def no_constants(name):
         raise ValueError(name)
 
     try:
-        value = json.loads(body, object_pairs_hook=no_repeats, parse_constant=no_constants)
+        value = json.loads(body, parse_constant=no_constants)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
