@@ -51,14 +51,20 @@ class PieceTokenizer:
         self._chars = 0
 
     def _learn(self, pieces: list[str]) -> None:
-        new = [p for p in set(pieces) if p not in self._known]
+        new = {p for p in pieces if p not in self._known}
         self._chars += sum(map(len, new))
         if self._chars > CACHE_CHARS:
             self._known.clear()
-            new = list(set(pieces))
+            new = set(pieces)
             self._chars = sum(map(len, new))
-        for piece, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        # A word before a full stop or comma has the same ids as the word alone.
+        ended = {p for p in new if p[-1:] in (".", ",") and p[-2:-1].isascii() and p[-2:-1].isalpha()}
+        parts = {q for p in ended for q in (p[:-1], p[-1])}
+        single = [p for p in (new - ended) | parts if p not in self._known]
+        for piece, encoded in zip(single, self._tokenizer.encode_batch_fast(single, add_special_tokens=False)):
             self._known[piece] = np.array(encoded.ids, "<u4").tobytes()
+        for piece in ended:
+            self._known[piece] = self._known[piece[:-1]] + self._known[piece[-1]]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; none for NULL or empty text."""
