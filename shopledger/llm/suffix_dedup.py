@@ -1,47 +1,75 @@
 """Removing every long string that occurs more than once, with a distributed suffix sort.
 
-Tasks sort the suffixes of their texts, cut to the length of interest, into runs.  A
-run is front-coded: each suffix keeps only the bytes by which it differs from the one
-before.  Runs are exchanged by key range and merged by a loser tree that remembers how
-many bytes each loser shares with the winner it lost to, so that no byte is compared
-twice.  Equal neighbours in the merged order start the same string, which makes every
-byte they cover a repeat.  Equal suffixes inside a run are found before the exchange
-and travel as one, so a string that fills a corpus costs one entry per run.
+Sorting all suffixes would move each byte some two hundred times.  So every string of
+the wanted length is represented by its anchor: the place inside it whose next few bytes
+have the smallest hash.  Equal strings have their anchors at the same place, and
+neighbouring strings mostly share one, so only the suffixes that start at anchors are
+sorted.  An anchor whose first bytes occur nowhere else is dropped before the sort.
+
+Texts are written once, in blocks.  Tasks sort the anchors' suffixes of a block into a
+run.  A run is front-coded: each suffix keeps only the bytes by which it differs from the
+one before.  Runs are exchanged by the hash of the anchors' first bytes and merged by a
+loser tree that remembers how many bytes each loser shares with the winner it lost to, so
+that no byte is compared twice.  In the merged order, strings are equal if they agree from
+the anchor on, which the shared bytes tell, and before it.  Entries that are equal inside
+a run are settled before the exchange and travel as one, so a string that fills a corpus
+costs one entry per run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopledger.llm.storage import new_file, open_file
 from shopledger.session import scratch_path
 
 LENGTH = 200
-# Suffixes sorted at once, and merged in one task.
-RUN, RANGE = 100_000, 1_000_000
-# Suffixes per range from which the borders are chosen.
-SAMPLE_PER_RANGE = 20
+# Bytes of text in a block (a longer text has one of its own), and anchors merged in one task.
+BLOCK, RANGE = 4_000_000, 100_000
+# Bytes hashed at once; a place in them fits into PLACE_BITS.
+PART, PLACE_BITS = 1_000_000, 21
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Run(NamedTuple):
-    """Sorted, distinct strings of one length: shared bytes with the one before, the other bytes, and owners."""
+    """Sorted strings of one length: shared bytes with the one before, the other bytes, and owners."""
 
     shared: np.ndarray
     rest: bytes
     owners: np.ndarray
 
 
+class Anchors(NamedTuple):
+    """Places in a block, the hash of the bytes there, and how far before them their strings start."""
+
+    place: np.ndarray
+    gram: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Anchors:
+        return Anchors(*(column[chosen] for column in self))
+
+
+def _alike(strings: np.ndarray) -> np.ndarray:
+    """How many bytes each row but the first shares with the row before."""
+    differs = strings[1:] != strings[:-1]
+    return np.where(differs.any(axis=1), differs.argmax(axis=1), strings.shape[1])
+
+
 def front_code(strings: np.ndarray, owners: np.ndarray) -> Run:
     """``strings`` is a sorted matrix of bytes, one row per string."""
-    differs = strings[1:] != strings[:-1]
-    shared = np.concatenate([[0], differs.argmax(axis=1)]).astype("<i4")[:len(strings)]
+    shared = np.concatenate([[0], _alike(strings)]).astype("<i4")[:len(strings)]
     keep = np.arange(strings.shape[1]) >= shared[:, None]
     return Run(shared, strings[keep].tobytes(), owners)
 
@@ -92,96 +120,196 @@ def merge_runs(runs: list[Run], length: int) -> Iterator[tuple[int, int]]:
             node //= 2
 
 
-def _sorted_runs(texts: Iterable[tuple[int, bytes]], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sorted suffixes of whole texts or parts of them: matrix of bytes, keys of texts, positions."""
-    parts, size = [], 0
+def gram_size(length: int) -> int:
+    """Bytes hashed to choose anchors: a power of two, well below the length of the strings."""
+    return 1 << max(0, (length // 4).bit_length() - 1)
+
+
+def find_anchors(data: np.ndarray, sizes: np.ndarray, length: int) -> Anchors:
+    """The anchors of all strings of ``length`` bytes in texts of ``sizes`` that lie one after the other."""
+    gram, found = gram_size(length), []
+    window = length - gram + 1
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    for at in range(0, len(data) - length + 1, PART):
+        grams = data[at:at + PART + length - 1].astype("u8") + np.uint64(1)
+        size = 1
+        while size < gram:
+            grams = grams[:-size] * MIX + grams[size:]
+            grams ^= grams >> np.uint64(29)
+            size *= 2
+        grams *= MIX
+        # The smallest hash of each window and, in the low bits, its first place.
+        least = grams >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(grams), dtype="u8")
+        size = 1
+        while size < window:
+            step = min(size, window - size)
+            least = np.minimum(least[:-step], least[step:])
+            size += step
+        start = np.flatnonzero(ends[at:at + len(least)] >= np.arange(at + length, at + length + len(least)))
+        place = (least[start] & np.uint64((1 << PLACE_BITS) - 1)).astype("i8")
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        last = np.append(first[1:], len(place))[:len(first)] - 1
+        place = place[first]
+        found.append(Anchors(place + at, grams[place].view("i8"), place - start[last], place - start[first]))
+    return Anchors(*map(np.concatenate, zip(*found))) if found else Anchors(*np.zeros((4, 0), "i8"))
+
+
+def _sides(data: np.ndarray, anchors: Anchors, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """What the anchors' strings hold from the anchor on, and before it with the nearest byte first."""
+    width = length - gram_size(length)
+    padded = np.concatenate([np.zeros(width, "u1"), data, np.zeros(length, "u1")])
+    ahead = np.lib.stride_tricks.sliding_window_view(padded, length)[anchors.place + width]
+    behind = np.lib.stride_tricks.sliding_window_view(padded, width)[anchors.place][:, ::-1]
+    return (ahead * (np.arange(length) < length - anchors.low[:, None]),
+            behind * (np.arange(width) < anchors.high[:, None]))
+
+
+def _order(strings: np.ndarray) -> np.ndarray:
+    return np.argsort(np.ascontiguousarray(strings).view(f"V{strings.shape[1]}").ravel(), kind="stable")
+
+
+def repeated_strings(shared: np.ndarray, behind: np.ndarray, low: np.ndarray, high: np.ndarray,
+                     length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which strings of merged anchors occur twice: anchor, and the nearest and farthest start before it.
+
+    The anchors are in the order of the bytes from them on, of which each has ``shared``
+    in common with the one before.
+    """
+    n, order = len(shared), _order(behind)
+    alike, before = _alike(behind[order]), np.zeros(n, "i8")
+    hit = np.zeros((n, length + 1), "i1")
+    for back in range(low.min(), high.max() + 1):
+        own = np.flatnonzero((low <= back) & (back <= high))
+        before[order] = np.concatenate([[0], np.cumsum(alike < back)])
+        both = np.cumsum(shared < length - back)[own] * n + before[own]
+        _, group, count = np.unique(both, return_inverse=True, return_counts=True)
+        hit[own, back] = count[group] > 1
+    edges = np.diff(hit, axis=1, prepend=np.int8(0))
+    anchor, nearest = np.nonzero(edges == 1)
+    return anchor, nearest, np.nonzero(edges == -1)[1] - 1
+
+
+def write_blocks(texts: DataFrame, folder: str, length: int, block_bytes: int) -> DataFrame:
+    """Write (doc_id, data) in blocks below ``folder``; returns the blocks and the distinct grams at their anchors."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+
+        def block() -> pa.RecordBatch:
+            table, number = pa.Table.from_batches(parts), uuid.uuid4().int >> 65
+            with new_file(f"{folder}/{number}") as out:
+                pq.write_table(table, out, compression="zstd", use_dictionary=False)
+            grams = np.unique(find_anchors(*_text(table), length).gram)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.array([grams], pa.list_(pa.int64()))], names=["block", "grams"])
 
-    def run():
-        strings = np.concatenate([np.lib.stride_tricks.sliding_window_view(np.frombuffer(t, np.uint8), length)
-                                  for _, t, _ in parts])
-        order = np.argsort(strings.view(f"V{length}").ravel(), kind="stable")
-        keys = np.repeat([k for k, _, _ in parts], [len(t) - length + 1 for _, t, _ in parts])
-        places = np.concatenate([np.arange(len(t) - length + 1) + at for _, t, at in parts])
-        return strings[order], keys[order], places[order]
+        for batch in batches:
+            sizes = np.cumsum(pa.compute.binary_length(batch["data"]).to_numpy(zero_copy_only=False))
+            at = 0
+            while at < len(batch):
+                done = sizes[at - 1] if at else 0
+                to = max(at + 1, int(np.searchsorted(sizes, done + block_bytes - size, "right")))
+                parts.append(batch.slice(at, to - at))
+                size += int(sizes[to - 1] - done)
+                at = to
+                if size >= block_bytes or at < len(batch):
+                    yield block()
+                    parts, size = [], 0
+        if parts:
+            yield block()
 
-    for key, text in texts:
-        for at in range(0, len(text) - length + 1, RUN):
-            part = text[at:at + RUN + length - 1]
-            parts.append((key, part, at))
-            size += len(part) - length + 1
-            if size >= RUN:
-                yield run()
-                parts, size = [], 0
-    if parts:
-        yield run()
+    return texts.select("doc_id", "data").mapInArrow(write, "block bigint, grams array<bigint>")
 
 
-def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Where a string of ``length`` bytes starts that also starts elsewhere.
+def _text(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a block, and the sizes of its texts."""
+    texts = table["data"].to_pylist()
+    return np.frombuffer(b"".join(texts), "u1"), np.array([len(t) for t in texts], "i8")
+
+
+def _read_block(folder: str, number: int) -> pa.Table:
+    with open_file(f"{folder}/{number}") as file:
+        return pq.read_table(file)
 
-    ``texts`` has a unique ``key`` and ``data`` (binary).  Returns key and ``at``.
-    """
-    spark = texts.sparkSession
-    total = texts.agg(F.sum(F.greatest(F.length("data") - (length - 1), F.lit(0)))).first()[0] or 0
-    ranges = max(1, -(-total // RANGE))
-    # The starts of evenly spread suffixes: a fixed number for each range.
-    step = max(1, total // (SAMPLE_PER_RANGE * ranges))
-    borders: list[bytes] = []
-    if ranges > 1:
-        starts = texts.where(F.length("data") >= length).select("data", F.explode(F.sequence(
-            (F.abs(F.xxhash64("key")) % step + 1).cast("int"), F.greatest(F.length("data"), F.lit(step + 1)).cast("int"),
-            F.lit(int(step)))).alias("at")).where(F.col("at") <= F.length("data") - (length - 1))
-        sample = sorted(bytes(r[0]) for r in starts.select(F.substring("data", F.col("at"), F.lit(length))).collect())
-        borders = sample[SAMPLE_PER_RANGE // 2::SAMPLE_PER_RANGE]
+
+SPANS = "block bigint, start bigint, end bigint"
+RUNS = ("range bigint, block bigint, place binary, low binary, high binary, shared binary, rest binary, "
+        "behind binary")
+
+
+def repeated_spans(blocks: DataFrame, folder: str, length: int, range_size: int) -> DataFrame:
+    """Where bytes of a block belong to a string that also starts elsewhere: block, start and end."""
+    ranges = max(1, -(-(blocks.agg(F.sum(F.size("grams"))).first()[0] or 0) // range_size))
+    shared_grams = (
+        blocks.select("block", F.explode("grams").alias("gram"))
+        .withColumn("n", F.count("*").over(Window.partitionBy("gram")))
+        .groupBy("block").agg(F.collect_list(F.when(F.col("n") > 1, F.col("gram"))).alias("grams")))  # of one block
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((k, d) for batch in batches for k, d in zip(*batch.to_pydict().values()))
-        for strings, keys, places in _sorted_runs(rows, length):
-            same = (strings[1:] == strings[:-1]).all(axis=1)
-            repeated = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-            first = np.concatenate([[True], ~same])
-            # Repeats inside the run are settled; one of each string goes on.
-            yield _row(-1, keys[repeated], places[repeated], None)
-            strings, keys, places = strings[first], keys[first], places[first]
-            cuts = np.searchsorted(strings.view(f"V{length}").ravel(), np.array(borders, f"V{length}")) if borders else []
-            for number, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(keys)])):
-                if a < b:
-                    yield _row(number, keys[a:b], places[a:b], front_code(strings[a:b], keys[a:b]))
+        for batch in batches:
+            for number, grams in zip(batch["block"].to_pylist(), batch["grams"]):
+                yield from _sorted_run(number, grams.values.to_numpy())
+
+    def _sorted_run(number: int, elsewhere: np.ndarray) -> Iterator[pa.RecordBatch]:
+        data, sizes = _text(_read_block(folder, number))
+        anchors = find_anchors(data, sizes, length)
+        _, group, count = np.unique(anchors.gram, return_inverse=True, return_counts=True)
+        anchors = anchors.take((count[group] > 1) | np.isin(anchors.gram, elsewhere))
+        if not len(anchors.place):
+            return
+        ahead, behind = _sides(data, anchors, length)
+        order = _order(np.hstack([ahead, behind]))
+        anchors, ahead, behind = anchors.take(order), ahead[order], behind[order]
+        same = ((ahead[1:] == ahead[:-1]).all(axis=1) & (behind[1:] == behind[:-1]).all(axis=1)
+                & (anchors.low[1:] == anchors.low[:-1]) & (anchors.high[1:] == anchors.high[:-1]))
+        settled = anchors.take(np.append(same, False) | np.append(False, same))
+        yield _row(number % ranges, number, settled)
+        first = np.append(True, ~same)
+        anchors, ahead, behind = anchors.take(first), ahead[first], behind[first]
+        target = anchors.gram.view("u8") % np.uint64(ranges)
+        for chosen in np.unique(target):
+            own = np.flatnonzero(target == chosen)
+            yield _row(int(chosen), number, anchors.take(own), front_code(ahead[own], own), behind[own])
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.frombuffer(k, "<i8") for k in frame["keys"]])
-        places = np.concatenate([np.frombuffer(p, "<i8") for p in frame["places"]])
-        if frame["range"].iloc[0] >= 0:
-            sizes = np.cumsum([0, *(len(k) // 8 for k in frame["keys"])])
+        def column(name: str, rows: pd.DataFrame) -> np.ndarray:
+            return np.concatenate([np.zeros(0, "i8"), *(np.frombuffer(x, "<i8") for x in rows[name])])
+
+        def spans(rows: pd.DataFrame, chosen=slice(None), nearest=None, farthest=None) -> pd.DataFrame:
+            place = column("place", rows)[chosen]
+            nearest = column("low", rows) if nearest is None else nearest
+            farthest = column("high", rows) if farthest is None else farthest
+            block = np.repeat(rows["block"].to_numpy("i8"), [len(x) // 8 for x in rows["place"]])[chosen]
+            return pd.DataFrame({"block": block, "start": place - farthest, "end": place - nearest + length})
+
+        settled = frame["shared"].isna()
+        found, rows = spans(frame[settled]), frame[~settled]
+        if len(rows):
+            sizes = np.cumsum([0, *(len(x) // 8 for x in rows["place"])])
             runs = [Run(np.frombuffer(s, "<i4"), r, np.arange(a, b))
-                    for s, r, a, b in zip(frame["shared"], frame["rest"], sizes, sizes[1:])]
-            found, before = set(), -1
-            for shared, owner in merge_runs(runs, length):
-                if shared == length:
-                    found.update((before, owner))
-                before = owner
-            chosen = np.array(sorted(found), "i8")
-            keys, places = keys[chosen], places[chosen]
-        return pd.DataFrame({"key": keys, "at": places})
-
-    runs = texts.select("key", "data").mapInArrow(
-        sort, "range int, keys binary, places binary, shared binary, rest binary")
-    path = scratch_path(spark, "suffix-runs")
-    runs.write.parquet(path)  # sorted once, for both uses
-    runs = spark.read.parquet(path)
-    settled = runs.where("range < 0").mapInPandas(
-        lambda frames: (merge(frame.iloc[[i]]) for frame in frames for i in range(len(frame))), "key bigint, at bigint")
-    return settled.union(runs.where("range >= 0").groupBy("range").applyInPandas(merge, "key bigint, at bigint"))
-
-
-def _row(number: int, keys: np.ndarray, places: np.ndarray, run: Run | None) -> pa.RecordBatch:
-    column = lambda data: pa.array([data], pa.binary())
+                    for s, r, a, b in zip(rows["shared"], rows["rest"], sizes, sizes[1:])]
+            shared, order = np.array(list(merge_runs(runs, length)), "i8").T
+            behind = np.frombuffer(b"".join(rows["behind"]), "u1").reshape(len(order), -1)[order]
+            anchor, nearest, farthest = repeated_strings(
+                shared, behind, column("low", rows)[order], column("high", rows)[order], length)
+            found = pd.concat([found, spans(rows, order[anchor], nearest, farthest)])
+        return found
+
+    return shared_grams.mapInArrow(sort, RUNS).groupBy("range").applyInPandas(merge, SPANS)
+
+
+def _row(target: int, block: int, anchors: Anchors, run: Run | None = None,
+         behind: np.ndarray | None = None) -> pa.RecordBatch:
+    data = [anchors.place.astype("<i8").tobytes(), anchors.low.astype("<i8").tobytes(),
+            anchors.high.astype("<i8").tobytes(), run and run.shared.tobytes(), run and run.rest,
+            None if behind is None else behind.tobytes()]
     return pa.RecordBatch.from_arrays(
-        [pa.array([number], pa.int32()), column(keys.astype("<i8").tobytes()), column(places.astype("<i8").tobytes()),
-         column(run and run.shared.tobytes()), column(run and run.rest)], names=["range", "keys", "places", "shared", "rest"])
+        [pa.array([target], pa.int64()), pa.array([block], pa.int64()), *(pa.array([x], pa.binary()) for x in data)],
+        names=["range", "block", "place", "low", "high", "shared", "rest", "behind"])
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, block_bytes: int = BLOCK,
+                            range_size: int = RANGE) -> DataFrame:
     """Remove each byte of ``docs`` (doc_id, text) covered by a repeated string of ``length`` bytes.
 
     Texts are UTF-8 bytes; a NULL text is empty.  Every occurrence goes, the first included.
@@ -189,31 +317,34 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``n_spans`` (maximal removed runs).  Rows that repeat a text repeat all of its strings.
     """
     spark = docs.sparkSession
-    path = scratch_path(spark, "suffix-texts")
-    # Numbered once and written, so that a lost task cannot number rows anew.
-    (docs.select(F.col("doc_id").cast("bigint"), F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8").alias("data"))
-     .withColumn("key", F.monotonically_increasing_id()).write.parquet(path))
-    texts = spark.read.parquet(path)
-    starts = repeated_starts(texts, length).groupBy("key").agg(F.collect_set("at").alias("starts"))  # at most one per byte
+    folder, index = scratch_path(spark, "text-blocks"), scratch_path(spark, "text-blocks-index")
+    texts = docs.select(F.col("doc_id").cast("bigint"),
+                        F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8").alias("data"))
+    # Kept as written: a task that runs again writes blocks of its own, which the index then names.
+    write_blocks(texts, folder, length, block_bytes).write.parquet(index)
+    blocks = spark.read.schema("block bigint, grams array<bigint>").parquet(index)
+    spans = repeated_spans(blocks, folder, length, range_size).groupBy("block").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))  # at most one per byte of a block
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, removed, spans = [], [], []
-            for data, at in zip(batch["data"], batch["starts"]):
-                text = np.frombuffer(data.as_py(), np.uint8)
-                change = np.zeros(len(text) + 1, "i4")
-                if at.is_valid:
-                    places = at.values.to_numpy()
-                    np.add.at(change, places, 1)
-                    np.add.at(change, places + length, -1)
-                gone = np.cumsum(change[:-1]) > 0
-                kept.append(text[~gone].tobytes())
-                removed.append(int(gone.sum()))
-                spans.append(int((np.diff(gone.astype("i1"), prepend=0) == 1).sum()))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(kept, pa.binary()), pa.compute.binary_length(batch["data"]).cast(pa.int64()),
-                 pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
-                names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
-
-    return texts.join(starts, "key", "left").select("doc_id", "data", "starts").mapInArrow(
+            for number, starts, ends in zip(batch["block"].to_pylist(), batch["starts"], batch["ends"]):
+                table = _read_block(folder, number)
+                data, sizes = _text(table)
+                change = np.zeros(len(data) + 1, "i8")
+                if starts.is_valid:
+                    np.add.at(change, starts.values.to_numpy(), 1)
+                    np.add.at(change, ends.values.to_numpy(), -1)
+                gone, kept, removed, spans = np.cumsum(change[:-1]) > 0, [], [], []
+                for end, size in zip(np.cumsum(sizes), sizes):
+                    text, out = data[end - size:end], gone[end - size:end]
+                    kept.append(text[~out].tobytes())
+                    removed.append(int(out.sum()))
+                    spans.append(int((out[1:] & ~out[:-1]).sum() + out[:1].sum()))
+                yield pa.RecordBatch.from_arrays(
+                    [table["doc_id"].combine_chunks(), pa.array(kept, pa.binary()), pa.array(sizes),
+                     pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
+                    names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+
+    return blocks.select("block").join(spans, "block", "left").select("block", "starts", "ends").mapInArrow(
         cut, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
