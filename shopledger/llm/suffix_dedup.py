@@ -36,6 +36,8 @@ from shopledger.session import scratch_path
 LENGTH = 200
 # Bytes of text in a block (a longer text has one of its own), and anchors merged in one task.
 BLOCK, RANGE = 4_000_000, 100_000
+# Blocks read by one task.
+BLOCKS_PER_TASK = 8
 # Bytes hashed at once; a place in them fits into PLACE_BITS.
 PART, PLACE_BITS = 1_000_000, 21
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -239,11 +241,13 @@ RUNS = ("range bigint, block bigint, place binary, low binary, high binary, shar
 
 def repeated_spans(blocks: DataFrame, folder: str, length: int, range_size: int) -> DataFrame:
     """Where bytes of a block belong to a string that also starts elsewhere: block, start and end."""
-    ranges = max(1, -(-(blocks.agg(F.sum(F.size("grams"))).first()[0] or 0) // range_size))
+    n_blocks, n_grams = blocks.agg(F.count("*"), F.coalesce(F.sum(F.size("grams")), F.lit(0))).first()
+    ranges, tasks = max(1, -(-n_grams // range_size)), max(1, -(-n_blocks // BLOCKS_PER_TASK))
     shared_grams = (
         blocks.select("block", F.explode("grams").alias("gram"))
         .withColumn("n", F.count("*").over(Window.partitionBy("gram")))
-        .groupBy("block").agg(F.collect_list(F.when(F.col("n") > 1, F.col("gram"))).alias("grams")))  # of one block
+        .groupBy("block").agg(F.collect_list(F.when(F.col("n") > 1, F.col("gram"))).alias("grams"))  # of one block
+        .repartition(tasks, "block"))  # by the size of the blocks, not that of these rows
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
