@@ -3,12 +3,12 @@
 New rows get surrogate keys that continue above the ones already issued, in a
 given order (for example ``max(customer_id) + 1, + 2, ...`` by ascending
 ``request_id``).  A global ``row_number`` would pull every row into one task,
-and ``monotonically_increasing_id`` depends on partitioning.  Instead the
-order column's value range is cut into at most ``buckets`` equal-width ranges:
-each range is numbered on its own (a window partitioned by range), and the
-ranges are shifted by the running total of the ranges before them, taken over
-a table with one row per range.  For a unique integer order column no range
-holds more than ``width`` rows, whatever the data's skew.
+and ``monotonically_increasing_id`` depends on partitioning.  Instead the rows
+are partitioned into consecutive ranges of the order column, cut where a sample
+of its values says that the ranges hold about equally many rows: each range is
+numbered on its own, and the ranges are shifted by the running total of the
+ranges before them, taken over a table with one row per range.  Gaps in the
+order column, such as one far-off id, do not change how many rows a range holds.
 """
 
 from __future__ import annotations
@@ -18,27 +18,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def default_buckets(df: DataFrame) -> int:
-    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def in_ranges(df: DataFrame, order_col: str, buckets: int | None = None) -> DataFrame:
+    """Add ``_range``: consecutive numbers of similar-sized ranges of ``order_col``.
+
+    The cuts come from a sample, so the result is checkpointed: a task run again
+    after an executor is lost must see the same ranges.  Without ``buckets``
+    adaptive execution picks the number of ranges by the size of the data.
+    """
+    ranged = df.repartitionByRange(order_col) if buckets is None else df.repartitionByRange(buckets, order_col)
+    return ranged.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def exclusive_running_sum(df: DataFrame, order_col: str, weight: Column, out_col: str,
                           buckets: int | None = None) -> DataFrame:
     """Add ``out_col``: the sum of ``weight`` over all rows with a smaller ``order_col``.
 
-    ``order_col`` must be an integer column with distinct, non-NULL values.
+    ``order_col`` must be a column with distinct, non-NULL values.
     ``weight`` is a non-NULL integer expression.
     """
-    buckets = buckets or default_buckets(df)
-    low, high = df.agg(F.min(order_col), F.max(order_col)).first()
-    if low is None:
-        return df.withColumn(out_col, F.lit(0).cast("bigint"))
-    width = max(1, -(-(high - low + 1) // buckets))
-    tagged = (df.withColumn("_range", F.floor((F.col(order_col) - F.lit(low)) / F.lit(width)))
-                .withColumn("_weight", weight.cast("bigint")))
+    tagged = in_ranges(df.withColumn("_weight", weight.cast("bigint")), order_col, buckets)
     per_range = tagged.groupBy("_range").agg(F.sum("_weight").alias("_range_total"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range: at most ``buckets`` rows, so broadcasting it is bounded.
+    # One row per range, that is per task, so broadcasting it is bounded.
     offsets = per_range.select(
         "_range", F.coalesce(F.sum("_range_total").over(before), F.lit(0)).alias("_range_offset"))
     inside = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopledger.functions.email import is_valid_email, normalise_email
-from shopledger.functions.keys import assign_keys, exclusive_running_sum
+from shopledger.functions.keys import assign_keys, exclusive_running_sum, in_ranges
 from shopledger.functions.money import ratio_to_cents
 
 
@@ -80,3 +80,11 @@ def test_running_sum_is_exclusive(spark):
     df = spark.createDataFrame([(i, i * 2) for i in range(1, 50)], "rid bigint, w int")
     got = {r.rid: r.before for r in exclusive_running_sum(df, "rid", F.col("w"), "before", buckets=4).collect()}
     assert got == {i: sum(j * 2 for j in range(1, i)) for i in range(1, 50)}
+
+
+def test_one_far_off_id_leaves_the_ranges_even(spark):
+    ids = spark.range(1, 20_001).union(spark.createDataFrame([(10**15,)], "id bigint"))
+    sizes = [r["count"] for r in in_ranges(ids, "id", 8).groupBy("_range").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 5_000
+    keys = assign_keys(ids, "id", 0, "key", buckets=8)
+    assert keys.where("key != least(id, 20001)").count() == 0 and keys.count() == 20_001
