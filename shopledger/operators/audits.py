@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.joins import broadcast_if_small
+from shopledger.functions.money import line_value, money_sum
 from shopledger.sources.tables import unique_customers, unique_lines, unique_orders
 
 AUDIT_COLUMNS = ("table_name", "rule", "row_key")
@@ -109,14 +110,17 @@ def check_unique(categories, products, customers, orders, items) -> DataFrame:
 def _orphans(child: DataFrame, child_key: str, ref: str, parent: DataFrame, parent_key: str,
              table: str) -> DataFrame:
     parents = broadcast_if_small(parent.select(F.col(parent_key).alias(ref)).distinct(), bound_by=parent)
-    return (child.where(F.col(ref).isNotNull()).select(child_key, ref).distinct()
+    return (child.where(F.col(ref).isNotNull()).select(child_key, ref)
             .join(parents, ref, "left_anti")
             .select(F.lit(table).alias("table_name"), F.lit(f"fk:{ref}").alias("rule"),
                     F.col(child_key).cast("string").alias("row_key")))
 
 
 def check_foreign_keys(categories, products, customers, orders, items) -> DataFrame:
-    """Child rows whose non-NULL reference names no parent row."""
+    """Child rows whose non-NULL reference names no parent row.
+
+    Repeated rows are removed among the few orphans, not among all children.
+    """
     return _union([
         _orphans(products, "product_id", "category_id", categories, "category_id", "products"),
         _orphans(orders, "order_id", "customer_id", customers, "customer_id", "shop_orders"),
@@ -151,14 +155,29 @@ def clean_order_items(items: DataFrame, orders: DataFrame, products: DataFrame)
     return lines.select("order_item_id", status.alias("status"))
 
 
+def _drifted_lines(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines with a price other than their product's ``current_price``, repeated rows once.
+
+    Rows are compared first: only lines that differ are shuffled to remove repeats.
+    """
+    catalog = broadcast_if_small(products.select("product_id", F.col("price").alias("current_price")))
+    return unique_lines(items.where(F.col("price").isNotNull()).join(catalog, "product_id")
+                        .where(F.col("price") != F.col("current_price")))
+
+
 def price_drift(items: DataFrame, products: DataFrame) -> DataFrame:
     """Lines whose price paid differs from the product's current catalog price."""
-    catalog = broadcast_if_small(products.select("product_id", F.col("price").alias("current_price")))
-    return (unique_lines(items).where(F.col("price").isNotNull())
-            .join(catalog, "product_id")
-            .where(F.col("price") != F.col("current_price"))
-            .select("order_item_id", "product_id", F.col("price").alias("sale_price"), "current_price",
-                    (F.col("current_price") - F.col("price")).cast("decimal(11,2)").alias("difference")))
+    return _drifted_lines(items, products).select(
+        "order_item_id", "product_id", F.col("price").alias("sale_price"), "current_price",
+        (F.col("current_price") - F.col("price")).cast("decimal(11,2)").alias("difference"))
+
+
+def refund_exposure(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product, the lines sold below its current catalog price: their number, units and turnover."""
+    cheaper = _drifted_lines(items, products).where(F.col("price") < F.col("current_price"))
+    return cheaper.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("units_sold"),
+        money_sum(line_value()).alias("turnover"))
 
 
 def empty_orders(orders: DataFrame, items: DataFrame) -> DataFrame:

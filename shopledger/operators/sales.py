@@ -34,6 +34,18 @@ def counted_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     return lines.join(heads, "order_id")
 
 
+def lines_of_selected(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """``counted_lines`` for ``orders`` that are a small part of all orders, such as the recent ones.
+
+    When their number is proven small they are sent to the lines, so that only
+    the lines of these orders are shuffled.
+    """
+    heads = broadcast_if_small(unique_orders(orders).select("order_id", "customer_id", "order_date"),
+                               bound_by=orders)
+    lines = items.select("order_item_id", "order_id", "product_id", "quantity", "price").join(heads, "order_id")
+    return lines_by_order(lines)
+
+
 def _per_order_product(lines: DataFrame) -> DataFrame:
     """Lines summed per (order, product); grouping starts at order_id, so no shuffle."""
     return (lines.where(F.col("product_id").isNotNull())
@@ -86,6 +98,23 @@ def product_stats(products: DataFrame, orders: DataFrame, items: DataFrame) -> D
                     "first_sold_date", "last_sold_date"))
 
 
+def ranked_all(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` with a 1-based ``rank`` (bigint) in ``order``, without bringing all rows into one task.
+
+    The rows are range-sorted and checkpointed with their partition number;
+    each partition is numbered on its own and shifted by the row counts of the
+    partitions before it (a table with one row per partition).
+    """
+    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(*order)
+    return (ordered.join(F.broadcast(offsets), "_part")
+            .withColumn("rank", F.col("_offset") + F.row_number().over(inside))
+            .drop("_part", "_offset"))
+
+
 # Above this many rows a top-k is ranked by a distributed sort instead of
 # per-task top-k lists merged in one task.
 TOP_K_IN_MEMORY = 10_000
@@ -96,21 +125,12 @@ def ranked_top(df: DataFrame, order: list[Column], k: int, in_memory: int = TOP_
 
     For small ``k`` the sort and limit run as a per-partition top-k merged at
     the end, so only ``k`` rows per task ever meet in one place.  For large
-    ``k`` the rows are range-sorted and checkpointed with their partition
-    number; each partition is numbered on its own and shifted by the row
-    counts of the partitions before it (a table with one row per partition).
+    ``k`` all rows are ranked.
     """
     if k <= in_memory:
         top = df.orderBy(*order).limit(k)
         return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_part").orderBy(*order)
-    ranked = (ordered.join(F.broadcast(offsets), "_part")
-              .withColumn("rank", (F.col("_offset") + F.row_number().over(inside)).cast("int")))
-    return ranked.where(F.col("rank") <= k).drop("_part", "_offset")
+    return ranked_all(df, order).where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_products(products: DataFrame, orders: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
@@ -131,7 +151,7 @@ def recent_sales(products: DataFrame, orders: DataFrame, items: DataFrame, n: in
     n = n if 1 <= n <= 90 else 30
     reference = F.lit(as_of) if as_of is not None else F.current_date()
     recent = orders.where(F.col("order_date") >= F.date_sub(reference, n))
-    totals = _product_totals(counted_lines(recent, items), with_dates=False)
+    totals = _product_totals(lines_of_selected(recent, items), with_dates=False)
     names = products.select("product_id", F.col("name").alias("product_name"))
     return totals.join(names, "product_id").select(
         "product_id", "product_name", "order_count", "units_sold", "turnover")
@@ -145,22 +165,26 @@ def _known_category(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def category_sales(categories: DataFrame, products: DataFrame, orders: DataFrame,
                    items: DataFrame) -> DataFrame:
-    """Orders, products sold, units and turnover per existing category."""
-    pairs = _per_order_product(counted_lines(orders, items))
+    """Orders, products sold, units and turnover per existing category.
+
+    An order counts once per category: at its first product there.  That is
+    settled among the lines of one order, so the lines are read and shuffled once.
+    """
     product_category = broadcast_if_small(_known_category(products, categories), bound_by=products)
-    per_product = (pairs.groupBy("product_id")
-                   .agg(F.sum("units").alias("units"), F.sum("turnover").alias("turnover"))
+    first = F.row_number().over(Window.partitionBy("order_id", "category_id").orderBy("product_id")) == 1
+    per_product = (_per_order_product(counted_lines(orders, items))
                    .join(product_category, "product_id")
-                   .groupBy("category_id")
-                   .agg(F.count(F.lit(1)).alias("product_count"),
-                        F.sum("units").alias("units_sold"),
-                        money_sum(F.col("turnover")).alias("turnover")))
-    per_order = (pairs.select("order_id", "product_id")
-                 .join(product_category, "product_id")
-                 .select("category_id", "order_id").distinct()
-                 .groupBy("category_id").agg(F.count(F.lit(1)).alias("order_count")))
+                   .withColumn("new_order", F.when(first, 1).otherwise(0))
+                   .groupBy("category_id", "product_id")
+                   .agg(F.sum("new_order").alias("orders"), F.sum("units").alias("units"),
+                        F.sum("turnover").alias("turnover")))
+    per_category = per_product.groupBy("category_id").agg(
+        F.sum("orders").alias("order_count"),
+        F.count(F.lit(1)).alias("product_count"),
+        F.sum("units").alias("units_sold"),
+        money_sum(F.col("turnover")).alias("turnover"))
     names = categories.select("category_id", F.col("name").alias("category_name"))
-    return (per_product.join(per_order, "category_id").join(names, "category_id")
+    return (per_category.join(names, "category_id")
             .select("category_id", "category_name", "order_count", "product_count",
                     "units_sold", "turnover"))
 
@@ -262,15 +286,19 @@ def _customer_orders(customers: DataFrame, orders: DataFrame, items: DataFrame)
     return per_order.join(known, "customer_id", "left_semi")
 
 
-def repeat_purchase_rate(customers: DataFrame, orders: DataFrame, items: DataFrame, days: int = 90) -> DataFrame:
+def repeat_purchase_rate(customers: DataFrame, orders: DataFrame, items: DataFrame, as_of: dt.date,
+                         days: int = 90) -> DataFrame:
     """Per month of first order, the share of customers who ordered again within ``days`` days.
 
     Orders count as in the customer profile (an existing order of an existing
     customer with at least one line) and need a date.  A customer repeats when
     a second such order is dated no later than ``days`` days after the first.
+    Customers whose ``days`` days are not over by ``as_of`` are left out, as
+    they may still order again.
     """
     placed = _customer_orders(customers, orders, items)
-    first = placed.groupBy("customer_id").agg(F.min("order_date").alias("first_date"))
+    first = (placed.groupBy("customer_id").agg(F.min("order_date").alias("first_date"))
+             .where(F.date_add("first_date", days) <= F.lit(as_of)))
     early = (placed.join(first, "customer_id")
              .where(F.col("order_date") <= F.date_add("first_date", days))
              .groupBy("customer_id", "first_date").agg(F.count(F.lit(1)).alias("early_orders")))
@@ -290,7 +318,7 @@ def stock_cover_days(products: DataFrame, orders: DataFrame, items: DataFrame, a
     """
     start = F.date_sub(F.lit(as_of), window_days)
     recent = orders.where((F.col("order_date") > start) & (F.col("order_date") <= F.lit(as_of)))
-    units = (counted_lines(recent, items).where(F.col("product_id").isNotNull())
+    units = (lines_of_selected(recent, items).where(F.col("product_id").isNotNull())
              .groupBy("product_id").agg(F.sum("quantity").alias("units")))
     sold = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
     return (products.select("product_id", F.col("name").alias("product_name"), "stock")
@@ -298,3 +326,40 @@ def stock_cover_days(products: DataFrame, orders: DataFrame, items: DataFrame, a
             .select("product_id", "product_name", "stock", sold.alias("units_in_window"),
                     (sold / F.lit(window_days)).alias("daily_rate"),
                     F.when(sold > 0, F.col("stock").cast("bigint") * F.lit(window_days) / sold).alias("cover_days")))
+
+
+# Products of one order that are paired in one group; larger orders are cut into blocks of about this size.
+BASKET_BLOCK = 1_000
+
+
+def basket_pairs(products: DataFrame, orders: DataFrame, items: DataFrame, k: int = 100,
+                 block: int = BASKET_BLOCK) -> DataFrame:
+    """The ``k`` pairs of products found together in most orders, ties by the lower ids.
+
+    Every pair of an order counts once, whatever the order's size.  The
+    products of a very large order are dealt into blocks, and each pair of blocks
+    is a join key of its own, so that several tasks share the order's pairs.
+    """
+    if k < 1:
+        raise ValueError("k must be a positive integer")
+    known = broadcast_if_small(products.select("product_id"))
+    bought = (counted_lines(orders, items).join(known, "product_id", "left_semi")
+              .select("order_id", "product_id").distinct())
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("order_id")) / F.lit(block))
+    dealt = (bought.withColumn("_blocks", blocks)
+             .withColumn("_block", F.pmod(F.xxhash64("product_id"), F.col("_blocks")))
+             .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))))
+    keys = ["order_id", F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high")]
+    left = dealt.select(*keys, F.col("product_id").alias("product_a_id"), F.col("_block").alias("_block_a"))
+    right = dealt.select(*keys, F.col("product_id").alias("product_b_id"), F.col("_block").alias("_block_b"))
+    # Products of one block also meet under that block's keys with other blocks; they count only under its own.
+    counts = (left.join(right, ["order_id", "_low", "_high"])
+              .where((F.col("product_a_id") < F.col("product_b_id"))
+                     & (F.least("_block_a", "_block_b") == F.col("_low"))
+                     & (F.greatest("_block_a", "_block_b") == F.col("_high")))
+              .groupBy("product_a_id", "product_b_id").agg(F.count(F.lit(1)).alias("order_count")))
+    top = ranked_top(counts, [F.desc("order_count"), F.asc("product_a_id"), F.asc("product_b_id")], k)
+    for side in ("a", "b"):
+        top = top.join(products.select(F.col("product_id").alias(f"product_{side}_id"),
+                                       F.col("name").alias(f"product_{side}_name")), f"product_{side}_id")
+    return top.select("rank", "product_a_id", "product_a_name", "product_b_id", "product_b_name", "order_count")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import line_value
-from shopledger.operators.sales import counted_lines
+from shopledger.operators.sales import counted_lines, lines_of_selected
 from shopledger.sources.tables import lines_by_order, unique_lines, unique_orders
 
 # Relative standard deviation of the distinct-count sketches.  3% keeps 95% of
@@ -99,7 +99,7 @@ def product_demand_forecast(products: DataFrame, orders: DataFrame, items: DataF
     """
     earliest = F.date_sub(F.lit(as_of), backtests * horizon_days + max(RATE_WINDOWS))
     window_orders = orders.where((F.col("order_date") > earliest) & (F.col("order_date") <= F.lit(as_of)))
-    lines = counted_lines(window_orders, items).where(F.col("product_id").isNotNull())
+    lines = lines_of_selected(window_orders, items).where(F.col("product_id").isNotNull())
     age = F.datediff(F.lit(as_of), F.col("order_date"))
 
     def units_between(newest: int, oldest: int) -> Column:

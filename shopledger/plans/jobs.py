@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopledger.functions.keys import assign_keys, max_key
-from shopledger.operators import accounts, audits, catalog, history, placement, sales
+from shopledger.operators import accounts, audits, cancellations, catalog, history, placement, sales
 from shopledger.operators.loading import skip_conflicts
 from shopledger.plans.store import TableStore
 from shopledger.sources import request_bodies
@@ -200,6 +200,34 @@ def place_orders(store: TableStore, requests: DataFrame, as_of: dt.date, batch:
     return store.read_tagged("placement_outcomes", batch)
 
 
+CANCELLED_ORDERS_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+])
+
+
+def cancel_orders(store: TableStore, requests: DataFrame, batch: str) -> DataFrame:
+    """Cancels orders of the tables in ``store``: writes the returned stock, the cancelled orders and the report.
+
+    Orders cancelled by an earlier batch stay cancelled.  Outputs committed
+    before a stop are not written again, so stock returns once.  Returns the
+    committed report; a finished batch is not decided again.
+    """
+    batch = batch_tag("cancel_orders", batch)
+    if store.has_tag("cancellations", batch):  # written last
+        return store.read_tagged("cancellations", batch)
+    tables = _tables_before(store, batch)
+    result = cancellations.cancel_orders(
+        requests, tables.orders, tables.items, tables.products,
+        store.read("cancelled_orders", CANCELLED_ORDERS_SCHEMA, without_tag=batch))
+    outputs = [("products", result.products, store.write), ("cancelled_orders", result.cancelled, store.append),
+               ("cancellations", result.report, store.append)]
+    for name, df, commit in outputs:
+        if not store.has_tag(name, batch):
+            commit(df, name, tag=batch)
+    return store.read_tagged("cancellations", batch)
+
+
 def register_customers(store: TableStore, signups: DataFrame, batch: str) -> DataFrame:
     """Registers a sign-up batch against the customers in ``store``; appends customers and decisions.
 

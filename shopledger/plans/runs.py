@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.operators import accounts, audits, catalog, history, placement, sales, sketches
+from shopledger.operators import accounts, audits, catalog, history, outlook, placement, sales, sketches
 from shopledger.plans import jobs
 from shopledger.plans.store import TableStore
 from shopledger.session import scratch_path
@@ -25,6 +25,10 @@ from shopledger.sources import request_bodies
 from shopledger.sources.tables import ShopTables, load_shop, read_table
 
 
+# Customers are judged as of this day, so that the 90 days after it can show how good the answers were.
+OUTLOOK_DATE = dt.date(2025, 10, 3)
+
+
 def closing_date(orders: DataFrame) -> dt.date:
     """Last day of the latest month that has an order (one aggregate row)."""
     value = orders.agg(F.last_day(F.max("order_date"))).first()[0]
@@ -103,7 +107,7 @@ def customer_product_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
     t = _shop(spark, folder)
-    return sales.repeat_purchase_rate(t.customers, t.orders, t.items, 90)
+    return sales.repeat_purchase_rate(t.customers, t.orders, t.items, closing_date(t.orders), 90)
 
 
 def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,6 +115,11 @@ def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
     return sales.stock_cover_days(t.products, t.orders, t.items, closing_date(t.orders), 30)
 
 
+def basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _shop(spark, folder)
+    return sales.basket_pairs(t.products, t.orders, t.items, 100)
+
+
 def refresh_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
     t = _shop(spark, folder)
     return jobs.refresh_sales_reports(t, _scratch_store(spark, "reports"), closing_date(t.orders))
@@ -141,6 +150,16 @@ def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.product_demand_forecast(t.products, t.orders, t.items, closing_date(t.orders))
 
 
+def reorder_probability(spark: SparkSession, folder: str) -> DataFrame:
+    t = _shop(spark, folder)
+    return outlook.reorder_probability(t.customers, t.orders, OUTLOOK_DATE)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    t = _shop(spark, folder)
+    return outlook.product_recommendations(t.customers, t.products, t.orders, t.items, OUTLOOK_DATE, 10)
+
+
 # Catalog and history
 
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,6 +310,11 @@ def place_orders(spark: SparkSession, folder: str) -> DataFrame:
                              closing_date(read_table(spark, folder, "shop_orders")), "all")
 
 
+def cancel_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.cancel_orders(_store_over(spark, folder, "cancellations"),
+                              read_table(spark, folder, "cancellation_requests"), "all")
+
+
 def placement_rejects(spark: SparkSession, folder: str) -> DataFrame:
     t = _shop(spark, folder)
     return placement.placement_rejects(_requests(spark, folder), t.customers, t.products, t.orders,
@@ -352,6 +376,11 @@ def price_drift(spark: SparkSession, folder: str) -> DataFrame:
     return audits.price_drift(t.items, t.products)
 
 
+def refund_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    t = _shop(spark, folder)
+    return audits.refund_exposure(t.items, t.products)
+
+
 def empty_orders(spark: SparkSession, folder: str) -> DataFrame:
     t = _shop(spark, folder)
     return audits.empty_orders(t.orders, t.items)

@@ -77,6 +77,13 @@ ERASURE_REQUESTS = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
+CANCELLATION_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+])
+
 REQUEST_LOG = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("received_at", T.TimestampNTZType()),
@@ -96,6 +103,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "signups": SIGNUPS,
     "category_requests": CATEGORY_REQUESTS,
     "erasure_requests": ERASURE_REQUESTS,
+    "cancellation_requests": CANCELLATION_REQUESTS,
     "request_log": REQUEST_LOG,
 }
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Row, SparkSession
 
 TABLES = ("categories", "products", "customers", "shop_orders", "order_items", "order_requests",
-          "signups", "category_requests", "erasure_requests", "request_log")
+          "signups", "category_requests", "erasure_requests", "cancellation_requests", "request_log")
 
 
 def data_dir() -> str:
