@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from shopledger.functions.keys import assign_keys, max_key
 from shopledger.operators import accounts, audits, cancellations, catalog, history, placement, sales
 from shopledger.operators.loading import skip_conflicts
-from shopledger.plans.store import TableStore
+from shopledger.plans.store import TableStore, tag_folder
 from shopledger.sources import request_bodies
 from shopledger.sources.schemas import SCHEMAS, SHOP_TABLES
 from shopledger.sources.tables import ShopTables, add_missing_columns, check_schema, read_table, unique_lines
@@ -157,21 +157,36 @@ def _tables_before(store: TableStore, tag: str) -> ShopTables:
     return ShopTables(*(store.read(name, SCHEMAS[name], without_tag=tag) for name in SHOP_TABLES))
 
 
-def _highest_key(store: TableStore, name: str, key: str, without_tag: str) -> int:
-    """Highest ``key`` in ``name``, reading its parts newest first.
+def highest_key(store: TableStore, name: str, key: str, without_tag: str) -> int:
+    """Highest ``key`` in ``name`` (0 if empty), reading its parts newest first.
 
     Appended parts only ever hold keys above everything before them, so the
     newest part holding any row has the maximum; the whole table is read only
     when no later part has a row.
     """
     for path in reversed(store.live_paths(name, without_tag)):
-        value = store.spark.read.schema(SCHEMAS[name]).parquet(path).agg(F.max(key)).first()[0]
+        value = store.spark.read.parquet(path).agg(F.max(key)).first()[0]
         if value is not None:
             return int(value)
     return 0
 
 
-def place_orders(store: TableStore, requests: DataFrame, as_of: dt.date, batch: str) -> DataFrame:
+def _stock_given_back(store: TableStore, batch: str) -> DataFrame:
+    """The current products with the units that the earlier batches in the folder of ``batch`` took."""
+    products = store.read("products", SCHEMAS["products"], without_tag=batch)
+    others = store.live_paths("order_items", tag_folder(batch))
+    own = [path for path in store.live_paths("order_items", batch) if path not in others]
+    if not own:
+        return products
+    taken = (store.spark.read.schema(SCHEMAS["order_items"]).parquet(*own)
+             .groupBy("product_id").agg(F.sum("quantity").alias("_taken")))
+    return (products.join(taken, "product_id", "left")
+            .withColumn("stock", (F.col("stock") + F.coalesce("_taken", F.lit(0))).cast("int"))
+            .select(*SCHEMAS["products"].fieldNames()))
+
+
+def place_orders(store: TableStore, requests: DataFrame, as_of: dt.date, batch: str,
+                 redo: bool = False) -> DataFrame:
     """Places a request batch against the tables in ``store`` and commits the results.
 
     New orders, lines, receipts, rejects and outcomes are appended and the
@@ -180,23 +195,30 @@ def place_orders(store: TableStore, requests: DataFrame, as_of: dt.date, batch:
     as they were before any such write, and only outputs not yet committed
     are written, so rerunning a batch after a stop applies it exactly once.
     Returns the committed outcomes; a finished batch is not decided again.
+
+    With ``redo``, ``requests`` holds those of all earlier batches in the same
+    folder too: the stock that they took is given back, all are decided again, and
+    the results take the place of the earlier ones.
     """
     batch = batch_tag("place_orders", batch)
     if store.has_tag("placement_outcomes", batch):  # written last
         return store.read_tagged("placement_outcomes", batch)
-    tables = _tables_before(store, batch)
+    before = tag_folder(batch) if redo else batch
+    tables = _tables_before(store, before)
+    stocked = _stock_given_back(store, batch) if redo else tables.products
     result = placement.place_orders(
-        requests, tables.customers, tables.products, tables.orders, tables.items, as_of,
-        first_order_id=_highest_key(store, "shop_orders", "order_id", batch) + 1,
-        first_order_item_id=_highest_key(store, "order_items", "order_item_id", batch) + 1)
-    products = (tables.products.drop("stock").join(result.stock, "product_id")
+        requests, tables.customers, stocked, tables.orders, tables.items, as_of,
+        first_order_id=highest_key(store, "shop_orders", "order_id", before) + 1,
+        first_order_item_id=highest_key(store, "order_items", "order_item_id", before) + 1)
+    products = (stocked.drop("stock").join(result.stock, "product_id")
                 .select(*SCHEMAS["products"].fieldNames()))
-    outputs = [("shop_orders", result.new_orders, store.append), ("order_items", result.new_items, store.append),
-               ("products", products, store.write), ("receipts", result.receipts, store.append),
-               ("rejects", result.rejects, store.append), ("placement_outcomes", result.outcomes, store.append)]
-    for name, df, commit in outputs:
+    if not store.has_tag("products", batch):
+        store.write(products, "products", tag=batch)
+    outputs = [("shop_orders", result.new_orders), ("order_items", result.new_items), ("receipts", result.receipts),
+               ("rejects", result.rejects), ("placement_outcomes", result.outcomes)]
+    for name, df in outputs:
         if not store.has_tag(name, batch):
-            commit(df, name, tag=batch)
+            store.append(df, name, tag=batch, redo=redo)
     return store.read_tagged("placement_outcomes", batch)
 
 
@@ -228,22 +250,24 @@ def cancel_orders(store: TableStore, requests: DataFrame, batch: str) -> DataFra
     return store.read_tagged("cancellations", batch)
 
 
-def register_customers(store: TableStore, signups: DataFrame, batch: str) -> DataFrame:
+def register_customers(store: TableStore, signups: DataFrame, batch: str, redo: bool = False) -> DataFrame:
     """Registers a sign-up batch against the customers in ``store``; appends customers and decisions.
 
     Registered customers get role ``customer``; no password or secret is stored.
     Returns the committed decisions; a finished batch is not decided again.
+    With ``redo``, ``signups`` holds those of all earlier batches in the same
+    folder too, and their results take the place of the earlier ones.
     """
     batch = batch_tag("register_customers", batch)
     if store.has_tag("registrations", batch):  # written last
         return store.read_tagged("registrations", batch)
-    customers = store.read("customers", SCHEMAS["customers"], without_tag=batch)
+    customers = store.read("customers", SCHEMAS["customers"], without_tag=tag_folder(batch) if redo else batch)
     decided = accounts.register_customers(signups, customers).checkpoint(eager=True)
     added = decided.where(F.col("status") == "registered").select(
         "customer_id", "first_name", "last_name", "email", F.lit("customer").alias("role"))
     if not store.has_tag("customers", batch):
-        store.append(added, "customers", tag=batch)
-    store.append(decided.drop("first_name", "last_name"), "registrations", tag=batch)
+        store.append(added, "customers", tag=batch, redo=redo)
+    store.append(decided.drop("first_name", "last_name"), "registrations", tag=batch, redo=redo)
     return store.read_tagged("registrations", batch)
 
 

@@ -8,7 +8,9 @@ place, and rerunning it simply commits a fresh version.  Commit records may
 carry a ``tag`` (for example a streaming batch id) so that a restarted job can
 tell which of its writes already landed.  ``append`` commits a part instead of
 a whole version; a read returns the newest whole version plus every part
-committed after it.
+committed after it.  Tags may share a folder (``stream/0``, ``stream/1``): a part
+appended with ``redo`` takes the place of all parts of its folder, for a job
+that had to decide its earlier batches again.
 
 ``drop`` commits that a table is gone (reads and ``exists`` then see no
 table) without deleting any file.
@@ -37,6 +39,16 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def tag_folder(tag: str) -> str:
+    return tag.rsplit("/", 1)[0] + "/"
+
+
+def _carries(record: dict, tag: str) -> bool:
+    """Whether a commit has ``tag``, or a tag in it if ``tag`` is a folder (ends in ``/``)."""
+    own = record["tag"]
+    return own == tag or (own is not None and tag.endswith("/") and own.startswith(tag))
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         """``base``: a folder of plain ``<name>.parquet`` tables the store starts from (read only)."""
@@ -72,7 +84,7 @@ class TableStore:
     def _ordered(self, name: str, without_tag: str | None = None) -> list:
         records = self._records(name)
         if without_tag is not None:
-            records = [r for r in records if r["tag"] != without_tag]
+            records = [r for r in records if not _carries(r, without_tag)]
         return records
 
     def _plain_exists(self, name: str) -> bool:
@@ -89,24 +101,26 @@ class TableStore:
     def live_paths(self, name: str, without_tag: str | None = None) -> list[str]:
         """Folders making up the current contents: the newest whole version and later parts.
 
-        ``without_tag`` leaves out the commits carrying that tag, giving the
-        contents as they were before a tagged job wrote.
+        ``without_tag`` leaves out the commits carrying that tag, or any tag of
+        that folder, giving the contents as they were before a tagged job wrote.
         """
         records = self._ordered(name, without_tag)
-        paths: list[str] = []
-        if (not records or records[0]["kind"] == "append") and self._plain_exists(name):
-            paths = [self._plain_path(name)]
+        parts: list[dict] = []
+        if (not records or records[0]["kind"] in ("append", "redo")) and self._plain_exists(name):
+            parts = [{"version": self._plain_path(name), "tag": None}]
         for record in records:
             if record["kind"] == "append":
-                paths.append(record["version"])
+                parts.append(record)
+            elif record["kind"] == "redo":
+                parts = [p for p in parts if not _carries(p, tag_folder(record["tag"]))] + [record]
             elif record["kind"] == "drop":
-                paths = []
+                parts = []
             else:
-                paths = [record["version"]]
-        return paths
+                parts = [record]
+        return [p["version"] for p in parts]
 
     def latest_version(self, name: str) -> str | None:
-        records = [r for r in self._ordered(name) if r["kind"] != "append"]
+        records = [r for r in self._ordered(name) if r["kind"] not in ("append", "redo")]
         return records[-1]["version"] if records and records[-1]["kind"] != "drop" else None
 
     def has_tag(self, name: str, tag: str) -> bool:
@@ -157,9 +171,12 @@ class TableStore:
             version, stamp = self._new_folder(name)
             self._commit(name, version, stamp, tag, "drop")
 
-    def append(self, df: DataFrame, name: str, tag: str | None = None) -> str:
-        """Commit ``df`` as rows added to ``name``; returns the part's folder."""
+    def append(self, df: DataFrame, name: str, tag: str | None = None, redo: bool = False) -> str:
+        """Commit ``df`` as rows added to ``name``; returns the part's folder.
+
+        With ``redo`` the rows take the place of all parts whose tags share the folder of ``tag``.
+        """
         version, stamp = self._new_folder(name)
         df.write.parquet(version)
-        self._commit(name, version, stamp, tag, "append")
+        self._commit(name, version, stamp, tag, "redo" if redo else "append")
         return version

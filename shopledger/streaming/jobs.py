@@ -14,8 +14,11 @@ already carry its tag are skipped, so no row is written twice.
 * ``register_customers`` and ``place_orders``: decisions depend on every
   earlier request, so each batch is decided against the tables as the
   previous batches left them (taken addresses, stock, key counters).
-  Requests must arrive in ``request_id`` order, which is their arrival order;
-  a batch holding an id at or below one already decided is refused.
+  Requests count in ``request_id`` order.  When one comes in after a
+  later one was decided, everything that the stream has received is decided
+  again and takes the place of the earlier results, so the end result never depends on how
+  requests were split into batches.  That costs as much as one batch job over
+  the stream so far; requests in order cost only their own batch.
 """
 
 from __future__ import annotations
@@ -250,20 +253,21 @@ def daily_sales_view(store: TableStore) -> DataFrame:
         F.when(F.col("priced") > 0, (F.col("cents") / 100).cast("decimal(31,2)")).alias("turnover"))
 
 
-def _check_arrival_order(store: TableStore, table: str, batch: DataFrame, tag: str) -> None:
-    """Refuses a batch holding a request at or below one already decided.
+def _decide_in_order(store: TableStore, batch: DataFrame, arrived: str, outcomes: str, job: str, tag: str,
+                     decide) -> None:
+    """Calls ``decide(requests, redo)`` with the batch, or with all requests so far if one of the batch is late.
 
-    Batches are committed as parts in arrival order, so the highest decided
-    request is in the latest part; only that part is read.
+    The requests are kept in the table ``arrived``; ``outcomes`` is the job's table of decisions.
     """
-    parts = store.live_paths(table, without_tag=tag) if store.exists(table) else []
-    if not parts:
-        return
-    done = store.spark.read.parquet(parts[-1]).agg(F.max("request_id")).first()[0]
-    first = batch.agg(F.min("request_id")).first()[0]
-    if done is not None and first is not None and first <= done:
-        raise ValueError(f"request {first} arrived after request {done} was decided; "
-                         "requests must arrive in request_id order")
+    if not store.has_tag(arrived, tag):
+        store.append(batch, arrived, tag=tag)
+    new = store.read_tagged(arrived, tag)
+    first = new.agg(F.min("request_id")).first()[0]
+    decided = jobs.highest_key(store, outcomes, "request_id", jobs.batch_tag(job, tag))
+    if first is not None and first <= decided:
+        decide(store.read(arrived).dropDuplicates(["request_id"]), True)
+    else:
+        decide(new, False)
 
 
 def register_customers(signups_stream: DataFrame, store: TableStore, checkpoint: str,
@@ -272,8 +276,8 @@ def register_customers(signups_stream: DataFrame, store: TableStore, checkpoint:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = _batch(checkpoint, batch_id)
-        _check_arrival_order(store, "registrations", batch, jobs.batch_tag("register_customers", tag))
-        jobs.register_customers(store, batch, tag)
+        _decide_in_order(store, batch, "signups_arrived", "registrations", "register_customers", tag,
+                         lambda requests, redo: jobs.register_customers(store, requests, tag, redo))
 
     return _start(signups_stream, handle, checkpoint, trigger)
 
@@ -284,7 +288,7 @@ def place_orders(requests_stream: DataFrame, store: TableStore, as_of: dt.date,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = _batch(checkpoint, batch_id)
-        _check_arrival_order(store, "placement_outcomes", batch, jobs.batch_tag("place_orders", tag))
-        jobs.place_orders(store, batch, as_of, tag)
+        _decide_in_order(store, batch, "order_requests_arrived", "placement_outcomes", "place_orders", tag,
+                         lambda requests, redo: jobs.place_orders(store, requests, as_of, tag, redo))
 
     return _start(requests_stream, handle, checkpoint, trigger)

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopledger.operators import accounts, sales
@@ -106,16 +107,50 @@ def test_request_log_stream(spark):
     assert "password" not in " ".join(r.body or "" for r in store.read("quarantine").collect())
 
 
-def test_registration_stream_refuses_requests_out_of_order(spark):
+def run_with_a_stop(start, store, table, monkeypatch):
+    """Runs a stream that stops once, just before its third write to ``table``, and starts it again."""
+    append, writes = store.append, []
+
+    def stop_once(df, name, **options):
+        if name == table:
+            writes.append(name)
+            if len(writes) == 3:
+                raise RuntimeError("stopped in mid-batch")
+        return append(df, name, **options)
+
+    monkeypatch.setattr(store, "append", stop_once)
+    with pytest.raises(Exception, match="stopped in mid-batch"):
+        finish(start(store))
+    again = TableStore(store.spark, store.root, base=store.base)
+    finish(start(again))
+    return again
+
+
+def test_late_signups_are_decided_in_request_order(spark, monkeypatch):
     folder = os.path.join(data_dir(), FOLDER)
+    signups = read_table(spark, folder, "signups")
     work = tempfile.mkdtemp(prefix="stream-")
-    land(read_table(spark, folder, "signups"), "request_id", f"{work}/in", reverse=True)
-    store = TableStore(spark, f"{work}/out", base=folder)
-    query = streams.register_customers(source(spark, "signups", f"{work}/in"), store, f"{work}/ck",
-                                       {"availableNow": True})
-    try:
-        query.awaitTermination()
-    except Exception as error:
-        assert "request_id order" in str(error)
-    else:
-        assert query.exception() is not None and "request_id order" in str(query.exception())
+    land(signups, "request_id", f"{work}/in", reverse=True)
+    store = run_with_a_stop(
+        lambda s: streams.register_customers(source(spark, "signups", f"{work}/in"), s, f"{work}/ck",
+                                             {"availableNow": True}),
+        TableStore(spark, f"{work}/out", base=folder), "registrations", monkeypatch)
+    batch_store = TableStore(spark, tempfile.mkdtemp(prefix="batch-"), base=folder)
+    assert rows_of(store.read("registrations")) == rows_of(jobs.register_customers(batch_store, signups, "all"))
+    assert rows_of(store.read("customers")) == rows_of(batch_store.read("customers"))
+
+
+def test_late_order_requests_are_decided_in_request_order(spark, monkeypatch):
+    folder = os.path.join(data_dir(), FOLDER)
+    requests = read_table(spark, folder, "order_requests")
+    work = tempfile.mkdtemp(prefix="stream-")
+    land(requests, "request_id", f"{work}/in", reverse=True)
+    as_of = dt.date(2025, 12, 31)
+    store = run_with_a_stop(
+        lambda s: streams.place_orders(source(spark, "order_requests", f"{work}/in"), s, as_of, f"{work}/ck",
+                                       {"availableNow": True}),
+        TableStore(spark, f"{work}/out", base=folder), "order_items", monkeypatch)
+    batch_store = TableStore(spark, tempfile.mkdtemp(prefix="batch-"), base=folder)
+    assert rows_of(store.read("placement_outcomes")) == rows_of(jobs.place_orders(batch_store, requests, as_of, "all"))
+    for name in ("products", "shop_orders", "order_items", "receipts", "rejects"):
+        assert rows_of(store.read(name)) == rows_of(batch_store.read(name))
