@@ -14,12 +14,17 @@ that no byte is compared twice.  In the merged order, strings are equal if they
 the anchor on, which the shared bytes tell, and before it.  Entries that are equal inside
 a run are settled before the exchange and travel as one, so a string that fills a corpus
 costs one entry per run.
+
+First bytes that very many anchors share, as at the edges of a passage that many texts
+quote, would fill a single merge.  Each string of such anchors is exchanged by itself, as a
+128-bit digest of all its bytes, so that they spread by what surrounds the anchor.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +46,7 @@ BLOCKS_PER_TASK = 8
 # Bytes hashed at once; a place in them fits into PLACE_BITS.
 PART, PLACE_BITS = 1_000_000, 21
 MIX = np.uint64(0x9E3779B97F4A7C15)
+DIGEST = 16
 
 
 class Run(NamedTuple):
@@ -170,6 +176,31 @@ def _order(strings: np.ndarray) -> np.ndarray:
     return np.argsort(np.ascontiguousarray(strings).view(f"V{strings.shape[1]}").ravel(), kind="stable")
 
 
+def _twice(same: np.ndarray) -> np.ndarray:
+    """Which rows equal a neighbour; ``same`` tells it of each row but the first and the row before."""
+    return np.append(same, False) | np.append(False, same)
+
+
+def _digests(data: np.ndarray, anchors: Anchors, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each string of ``anchors`` starts, and its digest, sorted by digest."""
+    sizes = anchors.high - anchors.low + 1
+    starts = np.repeat(anchors.place - anchors.high - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    view = memoryview(data)
+    digests = np.frombuffer(b"".join(blake2b(view[s:s + length], digest_size=DIGEST).digest() for s in starts.tolist()),
+                            "u1").reshape(-1, DIGEST)
+    order = _order(digests)
+    return starts[order], digests[order]
+
+
+def _joined(starts: np.ndarray) -> Anchors:
+    """Strings at ``starts``, those that start side by side as one anchor."""
+    starts = np.sort(starts)
+    first = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
+    last = starts[np.append(first[1:], len(starts))[:len(first)] - 1]
+    none = np.zeros(len(first), "i8")
+    return Anchors(last, none, none, last - starts[first])
+
+
 def repeated_strings(shared: np.ndarray, behind: np.ndarray, low: np.ndarray, high: np.ndarray,
                      length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which strings of merged anchors occur twice: anchor, and the nearest and farthest start before it.
@@ -191,8 +222,11 @@ def repeated_strings(shared: np.ndarray, behind: np.ndarray, low: np.ndarray, hi
     return anchor, nearest, np.nonzero(edges == -1)[1] - 1
 
 
+INDEX = "block bigint, grams array<bigint>, anchors array<bigint>"
+
+
 def write_blocks(texts: DataFrame, folder: str, length: int, block_bytes: int) -> DataFrame:
-    """Write (doc_id, data) in blocks below ``folder``; returns the blocks and the distinct grams at their anchors."""
+    """Write (doc_id, data) in blocks below ``folder``; returns the blocks and how many of their anchors have each gram."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -201,9 +235,10 @@ def write_blocks(texts: DataFrame, folder: str, length: int, block_bytes: int) -
             table, number = pa.Table.from_batches(parts), uuid.uuid4().int >> 65
             with new_file(f"{folder}/{number}") as out:
                 pq.write_table(table, out, compression="zstd", use_dictionary=False)
-            grams = np.unique(find_anchors(*_text(table), length).gram)
+            grams = np.unique(find_anchors(*_text(table), length).gram, return_counts=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.array([grams], pa.list_(pa.int64()))], names=["block", "grams"])
+                [pa.array([number]), *(pa.array([x], pa.list_(pa.int64())) for x in grams)],
+                names=["block", "grams", "anchors"])
 
         for batch in batches:
             sizes = np.cumsum(pa.compute.binary_length(batch["data"]).to_numpy(zero_copy_only=False))
@@ -220,7 +255,7 @@ def write_blocks(texts: DataFrame, folder: str, length: int, block_bytes: int) -
         if parts:
             yield block()
 
-    return texts.select("doc_id", "data").mapInArrow(write, "block bigint, grams array<bigint>")
+    return texts.select("doc_id", "data").mapInArrow(write, INDEX)
 
 
 def _text(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -236,25 +271,31 @@ def _read_block(folder: str, number: int) -> pa.Table:
 
 SPANS = "block bigint, start bigint, end bigint"
 RUNS = ("range bigint, block bigint, place binary, low binary, high binary, shared binary, rest binary, "
-        "behind binary")
+        "behind binary, digests binary")
 
 
-def repeated_spans(blocks: DataFrame, folder: str, length: int, range_size: int) -> DataFrame:
-    """Where bytes of a block belong to a string that also starts elsewhere: block, start and end."""
+def sorted_runs(blocks: DataFrame, folder: str, length: int, range_size: int) -> DataFrame:
+    """Each block's anchors whose strings may occur twice, by the range that they are compared in.
+
+    Rows hold a run, or digests of single strings, or (neither) strings already known to occur twice.
+    """
     n_blocks, n_grams = blocks.agg(F.count("*"), F.coalesce(F.sum(F.size("grams")), F.lit(0))).first()
     ranges, tasks = max(1, -(-n_grams // range_size)), max(1, -(-n_blocks // BLOCKS_PER_TASK))
+    gram = Window.partitionBy("grams")
     shared_grams = (
-        blocks.select("block", F.explode("grams").alias("gram"))
-        .withColumn("n", F.count("*").over(Window.partitionBy("gram")))
-        .groupBy("block").agg(F.collect_list(F.when(F.col("n") > 1, F.col("gram"))).alias("grams"))  # of one block
+        blocks.select("block", F.inline(F.arrays_zip("grams", "anchors")))
+        .select("block", "grams", F.count("*").over(gram).alias("n"), F.sum("anchors").over(gram).alias("anchors"))
+        .groupBy("block").agg(  # lists of one block
+            F.collect_list(F.when(F.col("n") > 1, F.col("grams"))).alias("grams"),
+            F.collect_list(F.when(F.col("anchors") > range_size, F.col("grams"))).alias("frequent"))
         .repartition(tasks, "block"))  # by the size of the blocks, not that of these rows
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, grams in zip(batch["block"].to_pylist(), batch["grams"]):
-                yield from _sorted_run(number, grams.values.to_numpy())
+            for number, grams, frequent in zip(batch["block"].to_pylist(), batch["grams"], batch["frequent"]):
+                yield from _sorted_run(number, grams.values.to_numpy(), frequent.values.to_numpy())
 
-    def _sorted_run(number: int, elsewhere: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def _sorted_run(number: int, elsewhere: np.ndarray, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
         data, sizes = _text(_read_block(folder, number))
         anchors = find_anchors(data, sizes, length)
         _, group, count = np.unique(anchors.gram, return_inverse=True, return_counts=True)
@@ -266,15 +307,36 @@ def repeated_spans(blocks: DataFrame, folder: str, length: int, range_size: int)
         anchors, ahead, behind = anchors.take(order), ahead[order], behind[order]
         same = ((ahead[1:] == ahead[:-1]).all(axis=1) & (behind[1:] == behind[:-1]).all(axis=1)
                 & (anchors.low[1:] == anchors.low[:-1]) & (anchors.high[1:] == anchors.high[:-1]))
-        settled = anchors.take(np.append(same, False) | np.append(False, same))
-        yield _row(number % ranges, number, settled)
+        yield _row(number % ranges, number, anchors.take(_twice(same)))
         first = np.append(True, ~same)
+        spread = first & np.isin(anchors.gram, frequent)
+        if spread.any():
+            yield from _single_strings(number, data, anchors.take(spread))
+            first &= ~spread
         anchors, ahead, behind = anchors.take(first), ahead[first], behind[first]
         target = anchors.gram.view("u8") % np.uint64(ranges)
         for chosen in np.unique(target):
             own = np.flatnonzero(target == chosen)
             yield _row(int(chosen), number, anchors.take(own), front_code(ahead[own], own), behind[own])
 
+    def _single_strings(number: int, data: np.ndarray, anchors: Anchors) -> Iterator[pa.RecordBatch]:
+        starts, digests = _digests(data, anchors, length)
+        same = _alike(digests) == DIGEST
+        yield _row(number % ranges, number, _joined(starts[_twice(same)]))
+        first = np.append(True, ~same)
+        starts, digests = starts[first], digests[first]
+        target = np.ascontiguousarray(digests[:, :8]).view("<u8").ravel() % np.uint64(ranges)
+        order = np.argsort(target, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(target[order])) + 1):
+            none = np.zeros(len(own), "i8")
+            yield _row(int(target[own[0]]), number, Anchors(starts[own], none, none, none), digests=digests[own])
+
+    return shared_grams.mapInArrow(sort, RUNS)
+
+
+def repeated_spans(runs: DataFrame, length: int) -> DataFrame:
+    """Where bytes of a block belong to a string that also starts elsewhere: block, start and end."""
+
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
         def column(name: str, rows: pd.DataFrame) -> np.ndarray:
             return np.concatenate([np.zeros(0, "i8"), *(np.frombuffer(x, "<i8") for x in rows[name])])
@@ -286,8 +348,14 @@ def repeated_spans(blocks: DataFrame, folder: str, length: int, range_size: int)
             block = np.repeat(rows["block"].to_numpy("i8"), [len(x) // 8 for x in rows["place"]])[chosen]
             return pd.DataFrame({"block": block, "start": place - farthest, "end": place - nearest + length})
 
-        settled = frame["shared"].isna()
-        found, rows = spans(frame[settled]), frame[~settled]
+        single, sorted_ = frame["digests"].notna(), frame["shared"].notna()
+        found = spans(frame[~single & ~sorted_])
+        if single.any():
+            digests = np.frombuffer(b"".join(frame["digests"][single]), "u1").reshape(-1, DIGEST)
+            order = _order(digests)
+            twice = order[_twice(_alike(digests[order]) == DIGEST)]
+            found = pd.concat([found, spans(frame[single], twice, 0, 0)])
+        rows = frame[sorted_]
         if len(rows):
             sizes = np.cumsum([0, *(len(x) // 8 for x in rows["place"])])
             runs = [Run(np.frombuffer(s, "<i4"), r, np.arange(a, b))
@@ -299,17 +367,17 @@ def repeated_spans(blocks: DataFrame, folder: str, length: int, range_size: int)
             found = pd.concat([found, spans(rows, order[anchor], nearest, farthest)])
         return found
 
-    return shared_grams.mapInArrow(sort, RUNS).groupBy("range").applyInPandas(merge, SPANS)
+    return runs.groupBy("range").applyInPandas(merge, SPANS)
 
 
 def _row(target: int, block: int, anchors: Anchors, run: Run | None = None,
-         behind: np.ndarray | None = None) -> pa.RecordBatch:
+         behind: np.ndarray | None = None, digests: np.ndarray | None = None) -> pa.RecordBatch:
     data = [anchors.place.astype("<i8").tobytes(), anchors.low.astype("<i8").tobytes(),
             anchors.high.astype("<i8").tobytes(), run and run.shared.tobytes(), run and run.rest,
-            None if behind is None else behind.tobytes()]
+            None if behind is None else behind.tobytes(), None if digests is None else digests.tobytes()]
     return pa.RecordBatch.from_arrays(
         [pa.array([target], pa.int64()), pa.array([block], pa.int64()), *(pa.array([x], pa.binary()) for x in data)],
-        names=["range", "block", "place", "low", "high", "shared", "rest", "behind"])
+        names=["range", "block", "place", "low", "high", "shared", "rest", "behind", "digests"])
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, block_bytes: int = BLOCK,
@@ -326,8 +394,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, block_bytes:
                         F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8").alias("data"))
     # Kept as written: a task that runs again writes blocks of its own, which the index then names.
     write_blocks(texts, folder, length, block_bytes).write.parquet(index)
-    blocks = spark.read.schema("block bigint, grams array<bigint>").parquet(index)
-    spans = repeated_spans(blocks, folder, length, range_size).groupBy("block").agg(
+    blocks = spark.read.schema(INDEX).parquet(index)
+    spans = repeated_spans(sorted_runs(blocks, folder, length, range_size), length).groupBy("block").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))  # at most one per byte of a block
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
