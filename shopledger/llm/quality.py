@@ -45,22 +45,20 @@ def _buckets(word: Column) -> list[Column]:
 def repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs twice or more.
 
-    Each window becomes one number: its hash, with the low bits replaced by its position.
-    Once sorted, equal windows are neighbours.
+    Windows are sorted by their hash, with their positions, so that equal ones are neighbours.
     """
     def count(words: Column) -> Column:
-        bits = F.length(F.bin(F.size(words)))
         window = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(3)])
-        numbers = F.sort_array(F.transform(indexes(F.size(words) - 2), lambda i: F.call_function(
-            "shiftleft", window(i), bits).bitwiseOR(i.cast("bigint"))))
+        windows = F.sort_array(F.transform(
+            indexes(F.size(words) - 2), lambda i: F.struct(window(i).alias("hash"), i.alias("at"))))
 
-        def covered(numbers: Column) -> Column:
-            same = lambda a, b: F.coalesce(F.call_function("shiftrightunsigned", a.bitwiseXOR(b), bits) == 0, F.lit(False))
-            repeated = F.filter(numbers, lambda x, i: same(x, F.get(numbers, i - 1)) | same(x, F.get(numbers, i + 1)))
-            places = F.transform(repeated, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("bigint"), bits) - 1))
-            return F.size(F.array_distinct(F.flatten(F.transform(places, lambda i: F.array(i, i + 1, i + 2)))))
+        def covered(windows: Column) -> Column:
+            same = lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False))
+            repeated = F.filter(windows, lambda x, i: same(x, F.get(windows, i - 1)) | same(x, F.get(windows, i + 1)))
+            return F.size(F.array_distinct(F.flatten(F.transform(
+                repeated, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))))
 
-        return let(numbers, covered)
+        return let(windows, covered)
     return let(words, count)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from shopledger.llm.quality import judge_quality
+from pyspark.sql import functions as F
+
+from shopledger.llm.quality import judge_quality, repeated_words
 from tests.llm.texts import odd_documents, passage
 
 BLANK = re.compile("[ \t-\r]+")
@@ -40,3 +42,8 @@ def test_held_out_documents(spark):
     labels = spark.createDataFrame([(i, int(i < 120)) for i in range(0, 160, 2)], "doc_id bigint, quality int")
     kept = {r["row"].doc_id for r in judge_quality(docs, labels).where("kept").collect()}
     assert kept == {i for i, _ in good}
+
+
+def test_no_false_repeats_in_a_very_long_text(spark):
+    words = F.transform(F.sequence(F.lit(1), F.col("id").cast("int")), lambda i: i.cast("string"))
+    assert spark.range(4_200_000, 4_200_001).select(repeated_words(words)).first()[0] == 0
