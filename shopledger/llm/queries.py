@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import (chat, decontamination, line_dedup, packing, pii, quality, simhash, suffix_dedup,
+from shopledger.functions.keys import assign_keys
+from shopledger.llm import (chat, decontamination, divergence, line_dedup, manifest, mixing, packing, pii, quality, simhash, suffix_dedup,
                             token_files, warc)
 from shopledger.session import scratch_path
 
@@ -103,3 +104,30 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written to WARC archives and read back: one row per page."""
     archives = warc.write_archives(read(spark, folder, "pages"), scratch_path(spark, "archives"))
     return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def checked_copies(docs: DataFrame) -> DataFrame:
+    """Whether the received text of each document (``received_text``) belongs to the collection's manifest."""
+    spark = docs.sparkSession
+    written = manifest.write_manifest(docs, scratch_path(spark, "manifest"),
+                                      received=manifest.document_digest(text="received_text"))
+    siblings = F.array_join(F.flatten(F.transform("path", lambda p: F.array(p["before"], p["after"]))), "")
+    return manifest.extract_proofs(spark, written).select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        manifest.fold(F.col("received"), F.col("path")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of the sources lie apart, and the terms that are typical of each."""
+    return divergence.source_divergence(read(spark, folder, "documents"), scratch_path(spark, "vocabularies"), top=200)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix takes of each document, if sources in order of name weigh 5, 2, 1, 5, 2, 1 and so on."""
+    docs = read(spark, folder, "documents")
+    by_name = F.coalesce(F.concat(F.lit("a"), "source"), F.lit("b"))  # missing names last
+    named = assign_keys(docs.select("source").distinct().withColumn("name", by_name), "name", 0, "number")
+    weights = named.select("source", F.get(F.array(F.lit(5), F.lit(2), F.lit(1)), (F.col("number") - 1) % 3).alias("weight"))
+    mix = mixing.mix_sources(docs, weights, scratch_path(spark, "mix"), max_copies=3)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
