@@ -39,7 +39,7 @@ class Piece:
 
     doc_id: int | None
     start: int
-    ids: bytes
+    ids: memoryview  # cut without copying what is left, however long
     doc_tokens: int
 
     def __len__(self) -> int:
@@ -113,7 +113,7 @@ def pack(documents: Iterable[tuple[int | None, bytes]], capacity: int) -> Iterat
     waiting: list[Piece] = []
     total = 0
     for doc_id, ids in documents:
-        piece = Piece(doc_id, 0, ids, len(ids) // ID_BYTES)
+        piece = Piece(doc_id, 0, memoryview(ids), len(ids) // ID_BYTES)
         while len(piece) >= capacity:
             head, piece = piece.cut(capacity)
             yield [head]
@@ -145,13 +145,13 @@ def pack_documents(docs: DataFrame, tokenizer: str | os.PathLike, *, end_id: int
         encoder = shared_tokenizer(definition.value)
         end = end_id.to_bytes(ID_BYTES, "little")
         sequence = TaskContext.get().partitionId() << 33
-        documents = ((doc_id.as_py(), encoder.encode(text.as_py()) + end)
-                     for batch in batches for doc_id, text in zip(*batch.columns))
+        documents = ((doc_id.as_py(), ids + end) for batch in batches
+                     for doc_id, ids in zip(batch["doc_id"], encoder.encode_texts(batch["text"])))
         rows: list[tuple] = []
         for window in pack(documents, capacity):
             offset = 0
             for piece in window:
-                rows.append((piece.doc_id, piece.start, len(piece), piece.ids, piece.doc_tokens, sequence, offset))
+                rows.append((piece.doc_id, piece.start, len(piece), bytes(piece.ids), piece.doc_tokens, sequence, offset))
                 offset += len(piece)
             sequence += 1
             if len(rows) >= 1000:

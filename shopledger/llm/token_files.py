@@ -121,8 +121,8 @@ def write_token_files(docs: DataFrame, tokenizer: str | os.PathLike, folder: str
             writer = TokenFileWriter(out)
             batch: pa.RecordBatch | None = first
             while batch is not None:
-                for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                    ids = encoder.encode(text.as_py()) + end
+                for doc_id, ids in zip(batch["doc_id"], encoder.encode_texts(batch["text"])):
+                    ids += end
                     writer.add(doc_id.as_py(), ids)
                     n_docs, n_ids = n_docs + 1, n_ids + len(ids) // 4
                 batch = next(batches, None)

@@ -28,6 +28,12 @@ def test_only_the_last_window_is_short():
     assert sum(len(p) for w in windows for p in w) == sum(len(ids) // 4 for _, ids in documents)
 
 
+def test_long_documents_are_cut_in_place():
+    ids = bytes(4 * 1_000_000)
+    pieces = [p for window in pack([(1, ids)], 1000) for p in window]
+    assert len(pieces) == 1000 and all(p.ids.obj is ids for p in pieces)
+
+
 def test_pieces_restore_every_document(documents, no_documents, tokenizer):
     path = tokenizer("word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
