@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     files after each round, so a lost executor costs one round at most.
     """
     checkpoint_root(links.sparkSession)  # sets the folder if the session only names it
-    stars = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    stars = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
     before = None
     while True:
         both = stars.union(stars.select("b", "a"))
