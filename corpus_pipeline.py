@@ -27,11 +27,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of lines that occurred before; ``n_chars`` follows the text."""
-    left = remove_repeated_lines(docs).select("row.*", F.col("text").alias("left"))
-    changed = {"text": F.col("left")}
+    left = remove_repeated_lines(docs).select(F.col("row"), F.col("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.length("left").cast(docs.schema["n_chars"].dataType)
-    return left.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return left.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
