@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopledger.functions.keys import assign_keys, max_key
-from shopledger.operators import accounts, audits, cancellations, catalog, history, placement, sales
+from shopledger.operators import accounts, audits, call_log, cancellations, catalog, history, placement, sales
 from shopledger.operators.loading import skip_conflicts
 from shopledger.plans.store import TableStore, tag_folder
 from shopledger.sources import request_bodies
@@ -375,6 +375,28 @@ def parse_request_log(request_log: DataFrame, store: TableStore, tag: str | None
     return routes
 
 
+def process_request_log(store: TableStore, request_log: DataFrame, as_of: dt.date, batch: str) -> DataFrame:
+    """Applies the changing calls of a log to the tables in ``store``; writes the tables, the malformed
+    calls and each call's outcome.
+
+    All are tagged with ``batch`` and decided against the tables as they were before, so a
+    rerun after a stop applies no call twice.  Returns the committed outcomes.
+    """
+    batch = batch_tag("process_request_log", batch)
+    if store.has_tag("call_outcomes", batch):  # written last
+        return store.read_tagged("call_outcomes", batch)
+    result = call_log.process_calls(request_log, _tables_before(store, batch), as_of)
+    tables = dict(zip(SHOP_TABLES, (result.tables.categories, result.tables.products, result.tables.customers,
+                                    result.tables.orders, result.tables.items)))
+    for name, df in tables.items():
+        if not store.has_tag(name, batch):
+            store.write(df, name, tag=batch)
+    for name, df in (("quarantine", result.malformed), ("call_outcomes", result.outcomes)):
+        if not store.has_tag(name, batch):
+            store.append(df, name, tag=batch)
+    return store.read_tagged("call_outcomes", batch)
+
+
 def append_returning(store: TableStore, name: str, rows: DataFrame, key: str, order_by: str,
                      defaults: dict | None = None, tag: str | None = None) -> DataFrame:
     """Fills surrogate keys and defaults into new rows, appends them and returns the stored rows.

@@ -244,6 +244,11 @@ def parse_category_bodies(spark: SparkSession, folder: str) -> DataFrame:
                             "/categories", _scratch_store(spark, "category-bodies"))
 
 
+def process_request_log(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.process_request_log(_store_over(spark, folder, "calls"), read_table(spark, folder, "request_log"),
+                                    closing_date(read_table(spark, folder, "shop_orders")), "all")
+
+
 # Accounts
 
 def validate_registrations(spark: SparkSession, folder: str) -> DataFrame:
