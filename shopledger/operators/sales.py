@@ -78,7 +78,8 @@ def customer_stats(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
                     "first_order_date", "last_order_date"))
 
 
-def _product_totals(lines: DataFrame, with_dates: bool) -> DataFrame:
+def product_totals(lines: DataFrame, with_dates: bool = True) -> DataFrame:
+    """Orders, units and turnover per product over ``counted_lines``, by default with the first and last date."""
     pairs = _per_order_product(lines)
     aggs = [F.count(F.lit(1)).alias("order_count"),
             F.sum("units").alias("units_sold"),
@@ -90,7 +91,7 @@ def _product_totals(lines: DataFrame, with_dates: bool) -> DataFrame:
 
 def product_stats(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Sales profile per product sold, by current product name."""
-    totals = _product_totals(counted_lines(orders, items), with_dates=True)
+    totals = product_totals(counted_lines(orders, items))
     names = products.select("product_id", F.col("name").alias("product_name"))
     return (totals.join(names, "product_id")
             .select("product_id", "product_name", "order_count", "units_sold", "turnover",
@@ -151,7 +152,7 @@ def recent_sales(products: DataFrame, orders: DataFrame, items: DataFrame, n: in
     n = n if 1 <= n <= 90 else 30
     reference = F.lit(as_of) if as_of is not None else F.current_date()
     recent = orders.where(F.col("order_date") >= F.date_sub(reference, n))
-    totals = _product_totals(lines_of_selected(recent, items), with_dates=False)
+    totals = product_totals(lines_of_selected(recent, items), with_dates=False)
     names = products.select("product_id", F.col("name").alias("product_name"))
     return totals.join(names, "product_id").select(
         "product_id", "product_name", "order_count", "units_sold", "turnover")
@@ -242,7 +243,7 @@ def top_products_per_category(categories: DataFrame, products: DataFrame, orders
     """
     if k < 1:
         raise ValueError("k must be a positive integer")
-    totals = _product_totals(counted_lines(orders, items), with_dates=False)
+    totals = product_totals(counted_lines(orders, items), with_dates=False)
     product_rows = (products.select("product_id", F.col("name").alias("product_name"), "category_id")
                     .join(broadcast_if_small(categories.select("category_id").distinct(), bound_by=categories),
                           "category_id", "left_semi"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopledger.functions.keys import assign_keys, max_key
-from shopledger.operators import accounts, audits, call_log, cancellations, catalog, history, placement, sales
+from shopledger.operators import accounts, audits, call_log, cancellations, catalog, history, placement, sales, upkeep
 from shopledger.operators.loading import skip_conflicts
 from shopledger.plans.store import TableStore, tag_folder
 from shopledger.sources import request_bodies
@@ -282,6 +282,33 @@ def erase_customers(tables: ShopTables, requests: DataFrame, store: TableStore)
     return report
 
 
+def erase_and_update_reports(store: TableStore, requests: DataFrame, batch: str) -> DataFrame:
+    """Erases customers from the tables in ``store`` and brings its customer and product reports up to date.
+
+    Reports that ``store`` lacks are computed first.  The tables and both reports are
+    tagged with ``batch`` and derived from what was there before, so a rerun after a stop
+    takes nothing off twice.  Returns the report rows that changed or went.
+    """
+    batch = batch_tag("erase_and_update_reports", batch)
+    if store.has_tag("report_changes", batch):  # written last
+        return store.read_tagged("report_changes", batch)
+    tables = _tables_before(store, batch)
+    makers = {"customer_stats": lambda: sales.customer_stats(tables.customers, tables.orders, tables.items),
+              "product_stats": lambda: sales.product_stats(tables.products, tables.orders, tables.items)}
+    for name, report in makers.items():
+        if not store.exists(name):
+            store.write(report(), name)
+    result = upkeep.reports_after_erasures(requests, *(store.read(name, without_tag=batch) for name in makers), tables)
+    erasure = accounts.delete_customers_cascade(requests, tables.customers, tables.orders, tables.items)
+    outputs = [("order_items", erasure.items), ("shop_orders", erasure.orders), ("customers", erasure.customers),
+               ("customer_stats", result.customer_stats), ("product_stats", result.product_stats),
+               ("report_changes", result.changes)]
+    for name, df in outputs:
+        if not store.has_tag(name, batch):
+            store.write(df, name, tag=batch)
+    return store.read_tagged("report_changes", batch)
+
+
 def delete_unused_customers(tables: ShopTables, requests: DataFrame, store: TableStore) -> DataFrame:
     """Deletes requested customers without orders: writes the remaining customers and the decisions."""
     restriction = accounts.delete_customers_restrict(requests, tables.customers, tables.orders)

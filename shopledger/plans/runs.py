@@ -270,6 +270,11 @@ def delete_customers_cascade(spark: SparkSession, folder: str) -> DataFrame:
                                 _scratch_store(spark, "erasures"))
 
 
+def update_reports_after_erasures(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.erase_and_update_reports(_store_over(spark, folder, "upkeep"),
+                                         read_table(spark, folder, "erasure_requests"), "all")
+
+
 def delete_customers_restrict(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.delete_unused_customers(_shop(spark, folder), read_table(spark, folder, "erasure_requests"),
                                         _scratch_store(spark, "restricted-erasures"))
