@@ -171,20 +171,42 @@ def highest_key(store: TableStore, name: str, key: str, without_tag: str) -> int
     return 0
 
 
-def _stock_given_back(store: TableStore, batch: str) -> DataFrame:
-    """The current products with the units that the earlier batches in the folder of ``batch`` took."""
+CANCELLED_ORDERS_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+])
+
+
+def _stock_given_back(store: TableStore, batch: str, cancelled: DataFrame) -> DataFrame:
+    """The current products with the units that the earlier batches in the folder of ``batch`` still hold.
+
+    The units of ``cancelled`` orders are back in stock already.
+    """
     products = store.read("products", SCHEMAS["products"], without_tag=batch)
     others = store.live_paths("order_items", tag_folder(batch))
     own = [path for path in store.live_paths("order_items", batch) if path not in others]
     if not own:
         return products
-    taken = (store.spark.read.schema(SCHEMAS["order_items"]).parquet(*own)
-             .groupBy("product_id").agg(F.sum("quantity").alias("_taken")))
-    return (products.join(taken, "product_id", "left")
-            .withColumn("stock", (F.col("stock") + F.coalesce("_taken", F.lit(0))).cast("int"))
+    lines = store.spark.read.schema(SCHEMAS["order_items"]).parquet(*own).join(cancelled, "order_id", "left_anti")
+    return _restocked(products, lines)
+
+
+def _restocked(products: DataFrame, lines: DataFrame) -> DataFrame:
+    back = lines.groupBy("product_id").agg(F.sum("quantity").alias("_back"))
+    return (products.join(back, "product_id", "left")
+            .withColumn("stock", (F.col("stock") + F.coalesce("_back", F.lit(0))).cast("int"))
             .select(*SCHEMAS["products"].fieldNames()))
 
 
+def _cancelled_again(store: TableStore, batch: str, cancelled: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``cancelled`` with the order ids that the same purchases have in the new ``outcomes``."""
+    purchases = (store.read("placement_outcomes", without_tag=batch)
+                 .select("order_id", F.col("request_id").alias("_purchase")).where("order_id IS NOT NULL"))
+    renumbered = outcomes.select(F.col("request_id").alias("_purchase"), F.col("order_id").alias("_new_id"))
+    return (cancelled.join(purchases, "order_id", "left").join(renumbered, "_purchase", "left")
+            .select(F.coalesce("_new_id", "order_id").alias("order_id"), "request_id").checkpoint(eager=True))
+
+
 def place_orders(store: TableStore, requests: DataFrame, as_of: dt.date, batch: str,
                  redo: bool = False) -> DataFrame:
     """Places a request batch against the tables in ``store`` and commits the results.
@@ -198,20 +220,27 @@ def place_orders(store: TableStore, requests: DataFrame, as_of: dt.date, batch:
 
     With ``redo``, ``requests`` holds those of all earlier batches in the same
     folder too: the stock that they took is given back, all are decided again, and
-    the results take the place of the earlier ones.
+    the results take the place of the earlier ones.  Purchases cancelled in the meantime
+    stay cancelled under their new order ids; their units return once all are decided.
     """
     batch = batch_tag("place_orders", batch)
     if store.has_tag("placement_outcomes", batch):  # written last
         return store.read_tagged("placement_outcomes", batch)
     before = tag_folder(batch) if redo else batch
     tables = _tables_before(store, before)
-    stocked = _stock_given_back(store, batch) if redo else tables.products
+    cancelled = store.read("cancelled_orders", CANCELLED_ORDERS_SCHEMA, without_tag=batch)
+    stocked = _stock_given_back(store, batch, cancelled) if redo else tables.products
     result = placement.place_orders(
         requests, tables.customers, stocked, tables.orders, tables.items, as_of,
         first_order_id=highest_key(store, "shop_orders", "order_id", before) + 1,
         first_order_item_id=highest_key(store, "order_items", "order_item_id", before) + 1)
     products = (stocked.drop("stock").join(result.stock, "product_id")
                 .select(*SCHEMAS["products"].fieldNames()))
+    if redo and store.exists("placement_outcomes") and not cancelled.isEmpty():
+        cancelled = _cancelled_again(store, batch, cancelled, result.outcomes)
+        products = _restocked(products, result.new_items.join(cancelled, "order_id", "left_semi"))
+        if not store.has_tag("cancelled_orders", batch):
+            store.write(cancelled, "cancelled_orders", tag=batch)
     if not store.has_tag("products", batch):
         store.write(products, "products", tag=batch)
     outputs = [("shop_orders", result.new_orders), ("order_items", result.new_items), ("receipts", result.receipts),
@@ -222,12 +251,6 @@ def place_orders(store: TableStore, requests: DataFrame, as_of: dt.date, batch:
     return store.read_tagged("placement_outcomes", batch)
 
 
-CANCELLED_ORDERS_SCHEMA = T.StructType([
-    T.StructField("order_id", T.LongType()),
-    T.StructField("request_id", T.LongType()),
-])
-
-
 def cancel_orders(store: TableStore, requests: DataFrame, batch: str) -> DataFrame:
     """Cancels orders of the tables in ``store``: writes the returned stock, the cancelled orders and the report.
 

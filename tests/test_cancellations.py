@@ -67,3 +67,25 @@ def test_a_stop_between_writes_returns_stock_once(spark, tmp_path, monkeypatch):
     restarted = TableStore(spark, str(tmp_path))
     assert outcome(jobs.cancel_orders(restarted, asked, "a")) == {1: ("cancelled", 3, Decimal("10.00"))}
     assert stock(restarted) == {1: 8, 2: 0}
+
+
+def test_a_purchase_stays_cancelled_when_a_late_request_renumbers_the_orders(spark, tmp_path):
+    store = shop_store(spark, tmp_path)
+    store.write(frame(spark, "customers", [(i, "A", "B", f"c{i}@example.test", None) for i in (1, 2)]), "customers")
+    asked = lambda *rows: frame(spark, "order_requests", [(i, c, [(1, n)], None) for i, c, n in rows])
+    today = day("2025-12-31")
+    first = {r.request_id: r.order_id for r in jobs.place_orders(store, asked((5, 1, 2), (6, 2, 1)), today, "s/0").collect()}
+    assert first == {5: 13, 6: 14} and stock(store)[1] == 2
+    assert outcome(jobs.cancel_orders(store, requests(spark, (1, 1, 13)), "a"))[1][:2] == ("cancelled", 2)
+    assert stock(store)[1] == 4
+
+    late = asked((2, 2, 1), (5, 1, 2), (6, 2, 1))
+    for _ in range(2):
+        again = {r.request_id: r.order_id for r in jobs.place_orders(store, late, today, "s/1", redo=True).collect()}
+        assert again == {2: 13, 5: 14, 6: 15}
+        assert stock(store)[1] == 3  # of 5: requests 2 and 6 hold one each
+    ids = lambda name: {r.order_id for r in store.read(name).collect()}
+    assert ids("cancelled_orders") == {14}
+    left = jobs.cancel_orders(store, requests(spark, (2, 1, 14), (3, 2, 13)), "b")
+    assert outcome(left) == {2: ("already_cancelled", 0, Decimal("0.00")), 3: ("cancelled", 1, Decimal("3.00"))}
+    assert stock(store)[1] == 4
