@@ -4,19 +4,20 @@ A batch is loaded in a given order; a row is kept unless a row already in the
 table, or a row kept earlier in the batch, has the same value in any unique
 key.  With one key the first row per value wins.  With several keys a row's
 fate depends on whether the earlier rows it clashes with were themselves
-kept, so ``skip_conflicts`` iterates: in each round a row stays kept only if,
-for every key, no kept row of lower order shares its value.  The per-key
-minimum is an aggregate that combines map-side, so a hot key value costs no
-more than any other, and each round settles at least the earliest undecided
-row; the fixpoint is the sequential answer.  Each round's decisions are
-checkpointed to the shared checkpoint folder.
+kept, so ``skip_conflicts`` works in rounds on the rows still open.  A row
+that comes first for each of its key values is kept, and the rows that share
+a value with it are skipped.  Only rows whose earlier rivals are all still
+open, or were skipped just now, go to the next round; in most loads that
+is next to none.  The first row per value is an aggregate that combines
+map-side, so a hot key value costs no more than any other.  Each round's
+decisions are checkpointed to the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.joins import broadcast_if_small
@@ -43,24 +44,30 @@ def skip_conflicts(batch: DataFrame, keys: list[str], order_col: str,
     else:
         rows = rows.withColumn("_kept", F.lit(True))
     rows = rows.checkpoint(eager=True)
-    candidates = rows.where("_kept")
-    kept = candidates.select(order_col).withColumn("_keep", F.lit(True))
+    kept = _first_come(rows.where("_kept").select(*dict.fromkeys([order_col, *keys])), keys, order_col)
+    return (rows.join(kept, order_col, "left_semi").select(*batch.columns),
+            rows.join(kept, order_col, "left_anti").select(*batch.columns))
+
+
+def _first_come(open_rows: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """The ``order_col`` of the rows that a serial load keeps."""
+    firsts = [f"_first_{key}" for key in keys]
+    kept, rounds = None, 0
     while True:
-        current = candidates.drop("_kept").join(kept, order_col, "left")
-        survives = F.lit(True)
-        with_minima = current
-        for key in keys:
-            first_kept = (current.where(F.col("_keep") & F.col(key).isNotNull()).groupBy(key)
-                          .agg(F.min(order_col).alias(f"_first_{key}")))
-            with_minima = with_minima.join(first_kept, key, "left")
-            survives = survives & (F.col(f"_first_{key}").isNull() | (F.col(order_col) <= F.col(f"_first_{key}")))
-        decided = with_minima.select(order_col, F.coalesce("_keep", F.lit(False)).alias("_was"),
-                                     survives.alias("_keep")).checkpoint(eager=True)
-        if decided.where(F.col("_was") != F.col("_keep")).limit(1).count() == 0:
-            final = decided.where("_keep").select(order_col)
-            break
-        kept = decided.where("_keep").select(order_col, "_keep")
-    columns = [c for c in batch.columns]
-    kept_rows = rows.join(final, order_col, "left_semi").select(*columns)
-    skipped_rows = rows.join(final, order_col, "left_anti").select(*columns)
-    return kept_rows, skipped_rows
+        rivals = open_rows
+        for key, first in zip(keys, firsts):
+            rivals = rivals.join(open_rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(order_col).alias(first)),
+                                 key, "left")
+        leads = reduce(Column.__and__, [F.coalesce(F.col(first) == F.col(order_col), F.lit(True)) for first in firsts])
+        rivals = rivals.withColumn("_leads", leads).checkpoint(eager=True)
+        leaders = rivals.where("_leads").select(order_col)
+        kept = leaders if kept is None else kept.unionByName(leaders)
+        open_rows = rivals.where("NOT _leads").select(*open_rows.columns, *firsts)
+        for first in firsts:  # the first row with this value was kept, so this one clashes
+            open_rows = open_rows.join(leaders.withColumnRenamed(order_col, first), first, "left_anti")
+        open_rows = open_rows.drop(*firsts).checkpoint(eager=True)
+        if open_rows.isEmpty():
+            return kept
+        rounds += 1
+        if rounds % 20 == 0:  # keeps the plan short when long chains of clashes take many rounds
+            kept = kept.checkpoint(eager=True)

@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 
 from shopledger.functions.joins import broadcast_if_small
 from shopledger.functions.money import line_value, money_sum, ratio_to_cents
-from shopledger.sources.tables import lines_by_order, unique_customers, unique_orders
+from shopledger.sources.tables import lines_by_order, unique_customers, unique_lines, unique_orders
 
 
 def counted_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -364,3 +364,31 @@ def basket_pairs(products: DataFrame, orders: DataFrame, items: DataFrame, k: in
         top = top.join(products.select(F.col("product_id").alias(f"product_{side}_id"),
                                        F.col("name").alias(f"product_{side}_name")), f"product_{side}_id")
     return top.select("rank", "product_a_id", "product_a_name", "product_b_id", "product_b_name", "order_count")
+
+
+def prices_on_order_date(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every order line with the unit price valid on its order date, beside today's catalog price.
+
+    A line's own recorded price counts, negative ones apart.  Without one, it is the price
+    last seen among the product's lines up to that date, ties going to the highest
+    order_item_id.  ``seen_on``: the date of the line that gave the price.  The lines of a
+    product are first reduced to one row per date, so looking back takes a few thousand rows
+    per product, however often it sells.
+    """
+    own = F.when(F.col("price") >= 0, F.col("price"))
+    heads = unique_orders(orders).select("order_id", "order_date")
+    lines = (lines_by_order(items).unionByName(unique_lines(items.where("order_id IS NULL")))
+             .select("order_item_id", "order_id", "product_id", own.alias("own_price")).join(heads, "order_id", "left"))
+    last = F.max(F.when(F.col("own_price").isNotNull(), F.struct("order_date", "order_item_id", "own_price")))
+    so_far = Window.partitionBy("product_id").orderBy("order_date")
+    seen = (lines.where("product_id IS NOT NULL AND order_date IS NOT NULL")
+            .groupBy("product_id", "order_date").agg(last.alias("seen"))
+            .withColumn("seen", F.last("seen", ignorenulls=True).over(so_far)))
+    catalog = products.select("product_id", F.col("price").alias("current_price"))
+    recorded = F.col("own_price").isNotNull()
+    return (lines.join(seen, ["product_id", "order_date"], "left")
+            .join(broadcast_if_small(catalog, bound_by=products), "product_id", "left")
+            .select("order_item_id", "product_id", "order_date",
+                    F.coalesce("own_price", "seen.own_price").alias("price_then"),
+                    F.when(recorded, F.col("order_date")).otherwise(F.col("seen.order_date")).alias("seen_on"),
+                    "current_price"))

@@ -120,6 +120,11 @@ def basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return sales.basket_pairs(t.products, t.orders, t.items, 100)
 
 
+def prices_on_order_date(spark: SparkSession, folder: str) -> DataFrame:
+    t = _shop(spark, folder)
+    return sales.prices_on_order_date(t.items, t.orders, t.products)
+
+
 def refresh_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
     t = _shop(spark, folder)
     return jobs.refresh_sales_reports(t, _scratch_store(spark, "reports"), closing_date(t.orders))

@@ -70,3 +70,10 @@ def test_customer_load_on_the_odd_tables(spark):
     expected = serial_load(rows, ["customer_id", "email"])
     got = load_customers_skip_conflicts(batch).select("customer_id", "email", "first_name", "last_name", "role")
     assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+
+
+def test_long_chain_of_clashes(spark):
+    """Each row shares its id with the row before and its address with the row after, or the other way round."""
+    rows = [(i, (i + 1) // 2, f"a{i // 2}") for i in range(17)]
+    kept, _ = skip_conflicts(spark.createDataFrame(rows, "seq bigint, id bigint, email string"), ["id", "email"], "seq")
+    assert sorted(tuple(r) for r in kept.collect()) == serial_ordered_load(rows, [])
