@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopledger.functions.email import is_valid_email, normalise_email
 from shopledger.functions.keys import assign_keys, max_key
 from shopledger.operators import accounts, audits, call_log, cancellations, catalog, history, placement, sales, upkeep
 from shopledger.operators.loading import skip_conflicts
 from shopledger.plans.store import TableStore, tag_folder
+from shopledger.session import checkpoint_root
 from shopledger.sources import request_bodies
 from shopledger.sources.schemas import SCHEMAS, SHOP_TABLES
 from shopledger.sources.tables import ShopTables, add_missing_columns, check_schema, read_table, unique_lines
@@ -400,22 +402,22 @@ def parse_request_log(request_log: DataFrame, store: TableStore, tag: str | None
     Passwords are never written: only the named sign-up fields are kept, and
     quarantined bodies of sign-up and login calls are withheld.  With ``append`` the
     outputs are added to the tables (one micro-batch of a stream); outputs
-    already committed under ``tag`` are not written again.
+    already committed under ``tag`` are not written again.  Each body is parsed
+    once; all outputs are written from the fields read then.
     """
-    routed = request_log.select("request_id", "method", "path", "user_id", "body")
-    orders = request_bodies.parse_order_bodies(routed)
-    signups = request_bodies.parse_signup_bodies(routed)
-    categories = request_bodies.parse_category_bodies(routed)
-    logins = request_bodies.parse_login_bodies(routed)
-    quarantine = (_quarantined(orders, "/orders").unionByName(_quarantined(categories, "/categories"))
-                  .unionByName(_quarantined(signups, "/users")).unionByName(_quarantined(logins, "/users/login")))
-    routes = request_bodies.parse_request_log(request_log)
+    checkpoint_root(store.spark)
+    calls = request_bodies.parse_calls(request_log).checkpoint(eager=True)
+    posts = lambda path: calls.where((F.col("method") == "POST") & (F.col("path") == path))
+    typed = lambda path, *columns: posts(path).where("NOT malformed").select("request_id", *columns)
+    email = F.when(is_valid_email(F.col("email")), normalise_email(F.col("email"))).alias("email")
+    routes = calls.select("request_id", "route", "status")
     outputs = [
-        ("order_requests", orders.where(~F.col("malformed")).drop("malformed", "body")),
-        ("signups", signups.where(~F.col("malformed")).drop("malformed", "body")),
-        ("category_requests", categories.where(~F.col("malformed")).drop("malformed", "body")),
-        ("login_emails", logins.drop("malformed", "body")),
-        ("quarantine", quarantine),
+        ("order_requests", typed("/orders", F.col("user_id").alias("customer_id"), "items")),
+        ("signups", typed("/users", "first_name", "last_name", "email")),
+        ("category_requests", typed("/categories", "name")),
+        ("login_emails", posts("/users/login").select("request_id", email)),
+        ("quarantine", calls.where("malformed").where(F.col("path").isin("/orders", "/users", "/categories", "/users/login"))
+         .select("request_id", "path", "body")),
         ("routes", routes),
     ]
     commit = store.append if append else store.write

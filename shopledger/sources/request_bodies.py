@@ -60,16 +60,8 @@ def _route_rows(request_log: DataFrame, path: str) -> DataFrame:
     return request_log.where((F.col("method") == "POST") & (F.col("path") == path))
 
 
-def parse_order_bodies(request_log: DataFrame) -> DataFrame:
-    """``POST /orders`` calls as typed order requests.
-
-    ``customer_id`` is the caller from the token.  ``items`` is the body's
-    ``items`` array, each object element giving ``product_id`` and
-    ``quantity`` (missing, null, string or non-integral values become NULL;
-    a non-object element becomes a NULL struct).  A body that is not one JSON
-    object, or whose ``items`` is present but not an array, is malformed.
-    """
-    obj = json_object(F.col("body"))
+def _order_items(obj: Column) -> tuple[Column, Column]:
+    """The typed ``items`` of an order body, and whether the body is malformed."""
     items_value = _member(obj, "items")
     items_type = F.schema_of_variant(items_value)
     present = items_value.isNotNull() & (items_type != "VOID")
@@ -79,13 +71,23 @@ def parse_order_bodies(request_log: DataFrame) -> DataFrame:
         F.schema_of_variant(e).startswith("OBJECT"),
         F.struct(integer_member(e, "product_id", "bigint").alias("product_id"),
                  integer_member(e, "quantity", "int").alias("quantity"))))
-    return (_route_rows(request_log, "/orders")
-            .withColumn("_obj", obj)
-            .select("request_id", F.col("user_id").alias("customer_id"),
-                    F.when(F.col("_obj").isNotNull() & present & is_array, typed)
-                    .cast(f"array<{REQUEST_ITEM.simpleString()}>").alias("items"),
-                    (F.col("_obj").isNull() | (present & ~is_array)).alias("malformed"),
-                    "body"))
+    return (F.when(obj.isNotNull() & present & is_array, typed).cast(f"array<{REQUEST_ITEM.simpleString()}>"),
+            obj.isNull() | (present & ~is_array))
+
+
+def parse_order_bodies(request_log: DataFrame) -> DataFrame:
+    """``POST /orders`` calls as typed order requests.
+
+    ``customer_id`` is the caller from the token.  ``items`` is the body's
+    ``items`` array, each object element giving ``product_id`` and
+    ``quantity`` (missing, null, string or non-integral values become NULL;
+    a non-object element becomes a NULL struct).  A body that is not one JSON
+    object, or whose ``items`` is present but not an array, is malformed.
+    """
+    items, malformed = _order_items(F.col("_obj"))
+    return (_route_rows(request_log, "/orders").withColumn("_obj", json_object(F.col("body")))
+            .select("request_id", F.col("user_id").alias("customer_id"), items.alias("items"),
+                    malformed.alias("malformed"), "body"))
 
 
 def parse_signup_bodies(request_log: DataFrame) -> DataFrame:
@@ -143,3 +145,24 @@ def parse_request_log(request_log: DataFrame) -> DataFrame:
               .otherwise("ok"))
     return request_log.select("request_id", normalise_route(F.col("method"), F.col("path")).alias("route"),
                               status.alias("status"))
+
+
+def parse_calls(request_log: DataFrame) -> DataFrame:
+    """Every logged call with its ``route``, ``status`` and all typed fields, from one parse of its body.
+
+    ``items``, ``first_name``, ``last_name``, ``email`` and ``name`` are read where the body has them,
+    whatever the path; ``malformed`` follows the rule of the path.  ``body`` is kept only
+    where it is malformed and cannot hold a password.
+    """
+    _accept_repeated_keys(request_log)
+    post = F.col("method") == "POST"
+    obj = F.col("_obj")
+    items, bad_items = _order_items(obj)
+    malformed = post & F.when(F.col("path") == "/orders", bad_items).otherwise(obj.isNull())
+    status = F.when(post & obj.isNull(), "malformed").when(F.col("body").isNull(), "no_body").otherwise("ok")
+    return (request_log.withColumn("_obj", F.when(post, json_object(F.col("body"))))
+            .select("request_id", "method", "path", "user_id", normalise_route(F.col("method"), F.col("path")).alias("route"),
+                    status.alias("status"), items.alias("items"),
+                    *[string_member(obj, key).alias(key) for key in ("first_name", "last_name", "email", "name")],
+                    malformed.alias("malformed"),
+                    F.when(malformed & ~F.col("path").startswith("/users"), F.col("body")).alias("body")))
