@@ -129,30 +129,58 @@ def check_foreign_keys(categories, products, customers, orders, items) -> DataFr
     ]).distinct()
 
 
+def _broken_rows(name: str, df: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """All rules that single rows of table ``name`` break, found in one scan.
+
+    ``parents``: for each reference its parent table and key.
+    """
+    key = REQUIRED_COLUMNS[name][0]
+    rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in REQUIRED_COLUMNS[name]]
+    columns = {key, *REQUIRED_COLUMNS[name], *parents}
+    if name == "order_items":
+        rules.append(F.when(F.col("price") < 0, F.lit("price_non_negative")))
+        columns.add("price")
+    rows = df.select(*sorted(columns))
+    for ref, (parent, parent_key) in parents.items():
+        known = parent.select(F.col(parent_key).alias(ref)).distinct().withColumn(f"_known_{ref}", F.lit(True))
+        rows = rows.join(broadcast_if_small(known, bound_by=parent), ref, "left")
+        rules.append(F.when(F.col(ref).isNotNull() & F.col(f"_known_{ref}").isNull(), F.lit(f"fk:{ref}")))
+    broken = reduce(lambda a, b: a | b, [rule.isNotNull() for rule in rules])
+    return rows.where(broken).select(F.lit(name).alias("table_name"), F.explode(F.array_compact(F.array(*rules))).alias("rule"),
+                       F.col(key).cast("string").alias("row_key"))
+
+
 def integrity_audit(categories, products, customers, orders, items) -> DataFrame:
     """Every rule violation across the shop tables, each once."""
+    parents = {"products": {"category_id": (categories, "category_id")},
+               "shop_orders": {"customer_id": (customers, "customer_id")},
+               "order_items": {"order_id": (orders, "order_id"), "product_id": (products, "product_id")}}
+    tables = _tables(categories, products, customers, orders, items)
     return _union([
-        check_price_non_negative(items),
-        check_not_null(categories, products, customers, orders, items),
+        *[_broken_rows(name, df, parents.get(name, {})) for name, df in tables.items()],
         check_unique(categories, products, customers, orders, items),
-        check_foreign_keys(categories, products, customers, orders, items),
     ]).distinct()
 
 
-def clean_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Status per line: unknown_order, unknown_product, null_price, negative_price or clean."""
+def lines_with_status(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines, repeated rows once, with ``status``: unknown_order, unknown_product, null_price,
+    negative_price or clean."""
     order_ids = broadcast_if_small(orders.select("order_id").distinct()
                                    .withColumn("_order_known", F.lit(True)), bound_by=orders)
     product_ids = broadcast_if_small(products.select("product_id")
                                      .withColumn("_product_known", F.lit(True)))
-    lines = (unique_lines(items).select("order_item_id", "order_id", "product_id", "price")
-             .join(order_ids, "order_id", "left").join(product_ids, "product_id", "left"))
     status = (F.when(F.col("order_id").isNotNull() & F.col("_order_known").isNull(), "unknown_order")
               .when(F.col("product_id").isNotNull() & F.col("_product_known").isNull(), "unknown_product")
               .when(F.col("price").isNull(), "null_price")
               .when(F.col("price") < 0, "negative_price")
               .otherwise("clean"))
-    return lines.select("order_item_id", status.alias("status"))
+    return (unique_lines(items).join(order_ids, "order_id", "left").join(product_ids, "product_id", "left")
+            .select(*items.columns, status.alias("status")))
+
+
+def clean_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The status of each line."""
+    return lines_with_status(items, orders, products).select("order_item_id", "status")
 
 
 def _drifted_lines(items: DataFrame, products: DataFrame) -> DataFrame:

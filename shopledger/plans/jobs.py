@@ -21,7 +21,7 @@ from shopledger.plans.store import TableStore, tag_folder
 from shopledger.session import checkpoint_root
 from shopledger.sources import request_bodies
 from shopledger.sources.schemas import SCHEMAS, SHOP_TABLES
-from shopledger.sources.tables import ShopTables, add_missing_columns, check_schema, read_table, unique_lines
+from shopledger.sources.tables import ShopTables, add_missing_columns, check_schema, read_table
 
 REPORTS = ("customer_stats", "product_stats", "top_products", "recent_sales")
 
@@ -360,8 +360,7 @@ def backfill_item_prices(tables: ShopTables, store: TableStore) -> DataFrame:
 
 def clean_order_items(tables: ShopTables, store: TableStore) -> DataFrame:
     """Writes clean lines as one table and quarantined lines, with the rule they break, as another."""
-    status = audits.clean_order_items(tables.items, tables.orders, tables.products)
-    lines = unique_lines(tables.items).join(status, "order_item_id").checkpoint(eager=True)
+    lines = audits.lines_with_status(tables.items, tables.orders, tables.products).checkpoint(eager=True)
     store.write(lines.where("status = 'clean'").drop("status"), "clean_order_items")
     store.write(lines.where("status != 'clean'"), "quarantined_order_items")
     return lines.select("order_item_id", "status")
