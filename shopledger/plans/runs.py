@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.operators import accounts, audits, catalog, history, outlook, placement, sales, sketches
+from shopledger.operators import accounts, audits, catalog, history, outlook, placement, sales, sketches, visits
 from shopledger.plans import jobs
 from shopledger.plans.store import TableStore
 from shopledger.session import scratch_path
@@ -249,6 +249,11 @@ def parse_category_bodies(spark: SparkSession, folder: str) -> DataFrame:
                             "/categories", _scratch_store(spark, "category-bodies"))
 
 
+def customer_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls up to three days apart make up one visit, as the log holds few of each customer's calls."""
+    return visits.customer_visits(read_table(spark, folder, "request_log"), dt.timedelta(days=3))
+
+
 def process_request_log(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.process_request_log(_store_over(spark, folder, "calls"), read_table(spark, folder, "request_log"),
                                     closing_date(read_table(spark, folder, "shop_orders")), "all")
