@@ -23,9 +23,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A space inside or at the end of white space (all that Unicode calls so): the library keeps such runs together.
-INNER_SPACE = "[\t-\r \x85\xa0  -     　] " \
-              "([\t-\r \x85\xa0  -     　]|$)"
+# Characters that Unicode calls white space, as the tokenizer's patterns see them.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# A space inside or at the end of white space: the library keeps such runs together.
+INNER_SPACE = f"[{SPACE}] ([{SPACE}]|$)"
 # Marks that no rule ties to the letters around them, as it does an apostrophe.
 MARKS = "".join(c for c in string.punctuation if c != "'")
 LETTERS = pa.array([chr(c) for c in range(0x250) if chr(c).isalpha()])
