@@ -8,6 +8,7 @@ children, and a rerun after a stop writes a fresh, identical version.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from shopledger.plans.store import TableStore, tag_folder
 from shopledger.session import checkpoint_root
 from shopledger.sources import request_bodies
 from shopledger.sources.schemas import SCHEMAS, SHOP_TABLES
+from shopledger.sources.sql_dump import dumped_table, read_sql_dump
 from shopledger.sources.tables import ShopTables, add_missing_columns, check_schema, read_table
 
 REPORTS = ("customer_stats", "product_stats", "top_products", "recent_sales")
@@ -87,6 +89,22 @@ def ingest_shop_tables(spark: SparkSession, source: str, store: TableStore, rese
         counts, "table_name string, rows_read bigint, rows_written bigint, repeated_rows bigint")
 
 
+def load_sql_dumps(store: TableStore, dumps: dict[str, str]) -> DataFrame:
+    """Loads shop tables from SQL dumps, ``dumps`` giving the path of each table's dump.
+
+    Rows whose id is already loaded are skipped.  One row per loaded row: ``table_name``,
+    ``row_id`` and ``row_values``, all its columns as text.
+    """
+    loaded = []
+    for name, path in dumps.items():
+        declared = SCHEMAS[name]
+        version = store.write(dumped_table(read_sql_dump(store.spark, path), name, declared), name)
+        loaded.append(store.spark.read.schema(declared).parquet(version).select(
+            F.lit(name).alias("table_name"), F.col(declared.fields[0].name).alias("row_id"),
+            F.array(*[F.col(c).cast("string") for c in declared.fieldNames()]).alias("row_values")))
+    return reduce(DataFrame.unionByName, loaded)
+
+
 def apply_shop_schema(store: TableStore, reset: bool = False) -> DataFrame:
     """Creates absent shop tables empty and adds declared columns a table lacks, as NULL.
 
