@@ -142,6 +142,11 @@ def top_products(products: DataFrame, orders: DataFrame, items: DataFrame, n: in
         "rank", "product_id", "product_name", "order_count", "units_sold", "turnover", "avg_unit_price")
 
 
+def recent_days(n: int) -> int:
+    """``n``, or 30 if it is outside 1..90."""
+    return n if 1 <= n <= 90 else 30
+
+
 def recent_sales(products: DataFrame, orders: DataFrame, items: DataFrame, n: int = 30,
                  as_of: dt.date | None = None) -> DataFrame:
     """Per product sales over orders dated on or after ``as_of`` minus ``n`` days.
@@ -149,9 +154,8 @@ def recent_sales(products: DataFrame, orders: DataFrame, items: DataFrame, n: in
     ``n`` outside 1..90 is reset to 30.  There is no upper bound, so orders
     dated after ``as_of`` count too.  The date filter reaches the Parquet scan.
     """
-    n = n if 1 <= n <= 90 else 30
     reference = F.lit(as_of) if as_of is not None else F.current_date()
-    recent = orders.where(F.col("order_date") >= F.date_sub(reference, n))
+    recent = orders.where(F.col("order_date") >= F.date_sub(reference, recent_days(n)))
     totals = product_totals(lines_of_selected(recent, items), with_dates=False)
     names = products.select("product_id", F.col("name").alias("product_name"))
     return totals.join(names, "product_id").select(

@@ -11,6 +11,8 @@ already carry its tag are skipped, so no row is written twice.
   order (and the products seen on it, or the order's date, since a line may
   arrive before its order); it emits only the change each batch makes, and the
   batch's changes are summed into a result table with one row per product or day.
+* ``recent_sales``: like these, but an order's state goes once its date has left
+  the reported days.
 * ``register_customers`` and ``place_orders``: decisions depend on every
   earlier request, so each batch is decided against the tables as the
   previous batches left them (taken addresses, stock, key counters).
@@ -34,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopledger.functions.money import ratio_to_cents
+from shopledger.operators.sales import recent_days
 from shopledger.plans import jobs
 from shopledger.plans.store import TableStore
 from shopledger.sources.tables import unique_orders
@@ -253,6 +256,120 @@ def daily_sales_view(store: TableStore) -> DataFrame:
         F.when(F.col("priced") > 0, (F.col("cents") / 100).cast("decimal(31,2)")).alias("turnover"))
 
 
+DAY_MS = 24 * 60 * 60 * 1000
+RECENT_DELTA = T.StructType([
+    T.StructField("order_date", T.DateType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("orders", T.LongType()),
+    T.StructField("units", T.LongType()),
+    T.StructField("cents", T.LongType()),
+    T.StructField("priced", T.LongType()),
+])
+RECENT_ORDER_STATE = T.StructType([
+    T.StructField("headed", T.BooleanType()),
+    T.StructField("dated_ms", T.LongType()),
+    T.StructField("seen", T.ArrayType(T.LongType())),
+    T.StructField("products", T.ArrayType(T.LongType())),
+    # Lines waiting for their order: product, units, cents and whether priced, one after another.
+    T.StructField("waiting", T.ArrayType(T.LongType())),
+])
+
+
+def recent_sales(orders_stream: DataFrame, items_stream: DataFrame, store: TableStore, checkpoint: str,
+                 n: int = 30, trigger: dict | None = None) -> StreamingQuery:
+    """Each product's sales of the last ``n`` days, kept right while orders and lines arrive and time passes.
+
+    Time is the latest order date that has arrived.  State per order: its date, the lines
+    and products already counted, and lines that came before the order.  It is forgotten
+    once the order has left the ``n`` days and ``n`` days of order dates have passed since
+    its last row came.  Only lines without their order stay, as it might still come: those
+    whose order never does, and those that come after their order was forgotten.
+    The table ``recent_sales_days`` holds sums per day and product, so whole days drop
+    out as time passes; a row without a product marks a day on which orders were placed.
+    """
+    n = recent_days(n)
+    dated = F.col("order_date").cast("timestamp")
+    none = {"order_item_id": "bigint", "product_id": "bigint", "quantity": "int", "cents": "bigint"}
+    missing = [F.lit(None).cast(kind).alias(name) for name, kind in none.items()]
+    heads = orders_stream.select("order_id", F.lit(True).alias("is_header"), F.unix_millis(dated).alias("dated_ms"),
+                                 *missing, F.lit(None).cast("timestamp").alias("clock"))
+    # Spark drops rows behind the clock.  An old order must still reach its waiting lines to clear
+    # them, so the rows that move the clock are rows of their own.
+    ticks = orders_stream.select("order_id", F.lit(False).alias("is_header"), F.lit(None).cast("bigint").alias("dated_ms"),
+                                 *missing, dated.alias("clock")).where("clock IS NOT NULL")
+    lines = items_stream.where("order_item_id IS NOT NULL AND product_id IS NOT NULL").select(
+        "order_id", F.lit(False).alias("is_header"), F.lit(None).cast("bigint").alias("dated_ms"),
+        "order_item_id", "product_id", "quantity",
+        (F.col("price") * 100 * F.col("quantity")).cast("bigint").alias("cents"),
+        F.lit(None).cast("timestamp").alias("clock"))
+    rows = (heads.unionByName(ticks).unionByName(lines).where("order_id IS NOT NULL")
+            .withWatermark("clock", f"{n + 1} days"))
+
+    def track_order(key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        headed, dated_ms, seen, products, waiting = state.get if state.exists else (False, None, [], [], [])
+        seen, products, waiting = set(seen), set(products), list(waiting)
+        newly_headed = False
+        for pdf in frames:
+            for row in pdf.itertuples(index=False):
+                if row.is_header:
+                    newly_headed |= not headed
+                    headed = True
+                    dated_ms = None if pd.isna(row.dated_ms) else int(row.dated_ms)
+                elif not pd.isna(row.order_item_id) and int(row.order_item_id) not in seen:
+                    seen.add(int(row.order_item_id))
+                    priced = not pd.isna(row.cents)
+                    waiting += [int(row.product_id), int(row.quantity), int(row.cents) if priced else 0, int(priced)]
+        changes, passed_ms = [], state.getCurrentWatermarkMs()
+        if headed and dated_ms is not None and dated_ms > passed_ms:
+            day = dt.date(1970, 1, 1) + dt.timedelta(milliseconds=dated_ms)
+            if newly_headed:
+                changes.append((day, None, 0, 0, 0, 0))
+            for product, units, cents, priced in zip(*[iter(waiting)] * 4):
+                changes.append((day, product, int(product not in products), units, cents, priced))
+                products.add(product)
+        if headed:
+            waiting = []
+        state.update((headed, dated_ms, sorted(seen), sorted(products), waiting))
+        if headed:
+            state.setTimeoutTimestamp(max(dated_ms or 0, passed_ms + n * DAY_MS))
+        if changes:
+            yield pd.DataFrame(changes, columns=RECENT_DELTA.fieldNames(), dtype=object)
+
+    deltas = rows.groupBy("order_id").applyInPandasWithState(
+        track_order, RECENT_DELTA, RECENT_ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        name, tag = "recent_sales_days", _batch(checkpoint, batch_id)
+        if store.has_tag(name, tag):
+            return
+        if store.exists(name):
+            batch = _last_days(store.read(name), n).unionByName(batch)
+        sums = [F.sum(c).alias(c) for c in ("orders", "units", "cents", "priced")]
+        store.write(batch.groupBy("order_date", "product_id").agg(*sums), name, tag=tag)
+
+    return _start(deltas, handle, checkpoint, trigger)
+
+
+def _last_days(days: DataFrame, n: int) -> DataFrame:
+    """The rows of the last ``n`` days before the latest one."""
+    latest = days.agg(F.max("order_date")).first()[0]
+    return days.where(F.col("order_date") >= F.date_sub(F.lit(latest), n))
+
+
+def recent_sales_view(store: TableStore, products: DataFrame, n: int = 30) -> DataFrame:
+    """The sales of the last ``n`` days in the shape of the recent sales report; ``n`` as given to the stream."""
+    totals = (_last_days(store.read("recent_sales_days"), recent_days(n)).where("product_id IS NOT NULL")
+              .groupBy("product_id").agg(*[F.sum(c).alias(c) for c in ("orders", "units", "cents", "priced")]))
+    return (totals.join(products.select("product_id", F.col("name").alias("product_name")), "product_id")
+            .select("product_id", "product_name", F.col("orders").alias("order_count"),
+                    F.col("units").alias("units_sold"),
+                    F.when(F.col("priced") > 0, (F.col("cents").cast("decimal(31,0)") / 100).cast("decimal(31,2)"))
+                    .alias("turnover")))
+
+
 def _decide_in_order(store: TableStore, batch: DataFrame, arrived: str, outcomes: str, job: str, tag: str,
                      decide) -> None:
     """Calls ``decide(requests, redo)`` with the batch, or with all requests so far if one of the batch is late.

@@ -17,6 +17,7 @@ from shopledger.sources.schemas import SCHEMAS
 from shopledger.sources.tables import load_shop, read_table
 from shopledger.streaming import jobs as streams
 from tests.conftest import data_dir, rows_of
+from tests.shop_fixtures import day, frame, money
 
 
 def land(df, key, folder, parts=3, reverse=False):
@@ -64,6 +65,61 @@ def test_daily_sales_stream_with_lines_before_orders(spark):
     assert rows_of(streams.daily_sales_view(store)) == rows_of(sales.daily_sales(t.orders, t.items))
 
 
+@pytest.mark.parametrize("lines_first", [True, False])
+def test_recent_sales_stream(spark, lines_first):
+    t = load_shop(spark, os.path.join(data_dir(), FOLDER))
+    work = tempfile.mkdtemp(prefix="stream-")
+    land(t.orders.unionByName(t.orders), "order_id", f"{work}/orders", reverse=lines_first)
+    land(t.items.unionByName(t.items), "order_item_id", f"{work}/items", reverse=not lines_first)
+    store = TableStore(spark, f"{work}/out")
+    finish(streams.recent_sales(source(spark, "shop_orders", f"{work}/orders"),
+                                source(spark, "order_items", f"{work}/items"), store, f"{work}/ck",
+                                trigger={"availableNow": True}))
+    latest = t.orders.agg(F.max("order_date")).first()[0]
+    assert rows_of(streams.recent_sales_view(store, t.products)) == rows_of(
+        sales.recent_sales(t.products, t.orders, t.items, 30, latest))
+
+
+def test_recent_sales_forget_old_orders_and_survive_a_stop(spark, monkeypatch):
+    products = frame(spark, "products", [(1, None, "Hat", money("5.00"), 9), (2, None, "Belt", money("7.00"), 9)])
+    days = ["2025-01-01", "2025-01-20", "2025-03-01", "2025-06-01", "2025-05-31", "2025-02-01"]
+    orders = [(i, None, day(d)) for i, d in enumerate(days)] + [(6, None, None)]
+    items = [(10 * i + k, i, product, 2, price) for i in range(8)
+             for k, (product, price) in enumerate([(1, money("4.50")), (1, None), (2, None), (None, None), (3, None)])]
+    work = tempfile.mkdtemp(prefix="stream-")
+    for i in range(8):  # each order comes with the lines of the order after it and a repeat of the one before
+        frame(spark, "shop_orders", orders[max(i - 1, 0):i + 1]).coalesce(1).write.mode("append").parquet(f"{work}/orders")
+        late = [item for item in items if item[1] in ((i + 1) % 8, i - 1)]
+        frame(spark, "order_items", late).coalesce(1).write.mode("append").parquet(f"{work}/items")
+
+    def run(store):
+        finish(streams.recent_sales(source(spark, "shop_orders", f"{work}/orders"),
+                                    source(spark, "order_items", f"{work}/items"), store, f"{work}/ck",
+                                    trigger={"availableNow": True}))
+
+    store, write, writes = TableStore(spark, f"{work}/out"), TableStore.write, []
+
+    def stop_once(self, *args, **options):
+        writes.append(args)
+        if len(writes) == 4:
+            raise RuntimeError("stopped in mid-batch")
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(TableStore, "write", stop_once)
+    with pytest.raises(Exception, match="stopped in mid-batch"):
+        run(store)
+    store = TableStore(spark, f"{work}/out")
+    run(store)
+    expected = sales.recent_sales(products, frame(spark, "shop_orders", orders), frame(spark, "order_items", items),
+                                  30, day("2025-06-01"))
+    assert rows_of(streams.recent_sales_view(store, products)) == rows_of(expected) != {}
+    assert store.read("recent_sales_days").agg(F.min("order_date")).first()[0] >= day("2025-02-01")
+    kept = spark.read.format("statestore").load(f"{work}/ck").select("key.order_id").collect()
+    # Orders 1 and 2 are forgotten.  So was order 0, but its lines came only at the very end and wait, as do those
+    # of order 7, which never comes.
+    assert {row.order_id for row in kept} == {0, 3, 4, 5, 6, 7}
+
+
 def test_registration_stream_restarts_without_registering_twice(spark):
     folder = os.path.join(data_dir(), FOLDER)
     signups = read_table(spark, folder, "signups")
