@@ -294,6 +294,10 @@ def email_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.email_case_conflicts(read_table(spark, folder, "customers"))
 
 
+def accounts_of_one_person(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.accounts_of_one_person(read_table(spark, folder, "customers"))
+
+
 # Order placement
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
