@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.operators import accounts, audits, catalog, history, outlook, placement, sales, sketches, visits
+from shopledger.operators import accounts, audits, catalog, history, outlook, placement, resends, sales, sketches, visits
 from shopledger.plans import jobs
 from shopledger.plans.store import TableStore
 from shopledger.session import scratch_path
@@ -355,6 +355,10 @@ def stock_contention(spark: SparkSession, folder: str) -> DataFrame:
     return placement.stock_contention(_requests(spark, folder), t.customers, t.products)
 
 
+def resent_order_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return resends.resent_order_requests(_requests(spark, folder))
+
+
 # Backfill and data quality
 
 def backfill_item_prices(spark: SparkSession, folder: str) -> DataFrame:
