@@ -65,6 +65,32 @@ def test_daily_sales_stream_with_lines_before_orders(spark):
     assert rows_of(streams.daily_sales_view(store)) == rows_of(sales.daily_sales(t.orders, t.items))
 
 
+def test_sales_streams_count_repeated_lines_of_late_orders_once_without_a_call_per_order(spark):
+    products = frame(spark, "products", [(1, None, "Hat", money("5.00"), 9), (2, None, "Belt", money("7.00"), 9)])
+    orders = [(1, None, day("2025-01-01")), (2, None, day("2025-01-02")), (3, None, day("2025-01-02")), (4, None, None)]
+    items = [(10 * order + k, order, product, 2, price) for order in (1, 2, 4, 5)
+             for k, (product, price) in enumerate([(1, money("4.50")), (1, None), (2, None), (None, None)])]
+    work = tempfile.mkdtemp(prefix="stream-")
+    for i in range(3):  # lines come before their order, with it and after it, and all come again
+        frame(spark, "shop_orders", orders[i:i + 2]).coalesce(1).write.mode("append").parquet(f"{work}/orders")
+        late = items[5 * (2 - i):] if i else items[::3]
+        frame(spark, "order_items", late).coalesce(1).write.mode("append").parquet(f"{work}/items")
+    frame(spark, "order_items", items).coalesce(1).write.mode("append").parquet(f"{work}/items")
+    all_orders, all_items = frame(spark, "shop_orders", orders), frame(spark, "order_items", items)
+    store = TableStore(spark, f"{work}/out")
+    daily = streams.daily_sales(source(spark, "shop_orders", f"{work}/orders"), source(spark, "order_items", f"{work}/items"),
+                                store, f"{work}/daily", {"availableNow": True})
+    finish(daily)
+    per_product = streams.product_sales(source(spark, "order_items", f"{work}/items"), all_orders, products, store,
+                                        f"{work}/products", {"availableNow": True})
+    finish(per_product)
+    assert rows_of(streams.daily_sales_view(store)) == rows_of(sales.daily_sales(all_orders, all_items)) != {}
+    assert rows_of(streams.product_sales_view(store, products)) == rows_of(
+        sales.product_stats(products, all_orders, all_items)) != {}
+    for query in (daily, per_product):
+        assert {s.operatorName for s in query.lastProgress.stateOperators} == {"dedupe"}
+
+
 @pytest.mark.parametrize("lines_first", [True, False])
 def test_recent_sales_stream(spark, lines_first):
     t = load_shop(spark, os.path.join(data_dir(), FOLDER))
