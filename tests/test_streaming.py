@@ -146,6 +146,25 @@ def test_recent_sales_forget_old_orders_and_survive_a_stop(spark, monkeypatch):
     assert {row.order_id for row in kept} == {0, 3, 4, 5, 6, 7}
 
 
+def test_recent_sales_keep_neighbouring_orders_in_one_state(spark):
+    products = frame(spark, "products", [(i, None, f"Hat {i}", money("5.00"), 9) for i in range(3)])
+    first = day("2025-01-01")
+    orders = [(i, None, first + dt.timedelta(days=3 * i)) for i in range(40)]
+    items = [(10 * i + k, i, k % 3, 2, money("4.50") if k else None) for i in range(40) for k in range(5)]
+    work = tempfile.mkdtemp(prefix="stream-")
+    all_orders, all_items = frame(spark, "shop_orders", orders), frame(spark, "order_items", items)
+    land(all_orders, "order_id", f"{work}/orders", parts=2)
+    land(all_items.unionByName(all_items), "order_item_id", f"{work}/items", parts=2, reverse=True)
+    store = TableStore(spark, f"{work}/out")
+    finish(streams.recent_sales(source(spark, "shop_orders", f"{work}/orders"),
+                                source(spark, "order_items", f"{work}/items"), store, f"{work}/ck",
+                                trigger={"availableNow": True}, orders_per_state=10))
+    assert rows_of(streams.recent_sales_view(store, products)) == rows_of(
+        sales.recent_sales(products, all_orders, all_items, 30, orders[-1][2])) != {}
+    kept = [row.order_id for row in spark.read.format("statestore").load(f"{work}/ck").select("key.order_id").collect()]
+    assert len(kept) == len(set(kept)) and {30} <= set(kept) <= {0, 10, 20, 30}
+
+
 def test_registration_stream_restarts_without_registering_twice(spark):
     folder = os.path.join(data_dir(), FOLDER)
     signups = read_table(spark, folder, "signups")
