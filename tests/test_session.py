@@ -21,3 +21,13 @@ def test_partitions_grow_with_the_order_lines(spark, monkeypatch):
 
     session.cut_shuffles_for(own, 1)
     assert own.conf.get(session.FIRST_CUT) == str(wanted)
+
+
+def test_merged_partitions_stay_small_where_there_are_enough(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "200")
+    own.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    session.cut_shuffles_for(own, 199 * session.ROWS_PER_TASK)
+    assert own.conf.get(session.FIRST_CUT, None) is None
+    assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "4m"
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
