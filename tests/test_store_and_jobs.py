@@ -85,6 +85,18 @@ def test_export_round_trip_keeps_nulls_and_money(spark):
     assert row.total_price == Decimal("10.00")
 
 
+def test_compressed_export_is_small_and_reads_back_whole(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    sizes, rows = [], []
+    for compression in ("none", "gzip"):
+        store = new_store(spark)
+        rows.append(rows_of(jobs.export_order_history_json(load_shop(spark, folder), store, compression=compression)))
+        version = store.latest_version("order_history")
+        sizes.append(sum(os.path.getsize(os.path.join(version, name)) for name in os.listdir(version)))
+    assert rows[0] == rows[1] != {}
+    assert sizes[1] * 4 < sizes[0]
+
+
 def test_report_refresh_counts_written_rows(spark):
     folder = os.path.join(data_dir(), "sf0.001")
     store = new_store(spark)
