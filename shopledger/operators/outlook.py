@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopledger.functions.joins import broadcast_if_small
-from shopledger.operators.sales import counted_lines, ranked_all
+from shopledger.operators.sales import ranked_all
 from shopledger.sources.tables import unique_orders
 
 FEATURES = ("orders", "orders_year", "orders_horizon", "days_since_last", "days_since_first")
@@ -79,12 +79,13 @@ def product_recommendations(customers: DataFrame, products: DataFrame, orders: D
     """
     if k < 1:
         raise ValueError("k must be a positive integer")
-    buyers = broadcast_if_small(customers.select("customer_id").distinct(), bound_by=customers)
     catalog = products.select("product_id")
-    bought = (counted_lines(orders.where(F.col("order_date") < F.lit(as_of)), items)
-              .join(buyers, "customer_id", "left_semi")
-              .join(broadcast_if_small(catalog), "product_id", "left_semi")
-              .select("customer_id", "product_id").distinct().checkpoint(eager=True))
+    buyers = broadcast_if_small(customers.select("customer_id"), bound_by=customers)
+    earlier = (orders.where(F.col("order_date") < F.lit(as_of)).select("order_id", "customer_id")
+               .join(buyers, "customer_id", "left_semi"))
+    # Repeated lines and orders only repeat a purchase, and purchases are made distinct.
+    bought = (items.select("order_id", "product_id").join(broadcast_if_small(catalog), "product_id", "left_semi")
+              .join(earlier, "order_id").select("customer_id", "product_id").distinct().checkpoint(eager=True))
     popular = ranked_all(
         catalog.join(bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")), "product_id", "left"),
         [F.desc_nulls_last("buyers"), F.asc("product_id")]).select("product_id", F.col("rank").alias("place"))
