@@ -109,7 +109,8 @@ def check_unique(categories, products, customers, orders, items) -> DataFrame:
 
 def _orphans(child: DataFrame, child_key: str, ref: str, parent: DataFrame, parent_key: str,
              table: str) -> DataFrame:
-    parents = broadcast_if_small(parent.select(F.col(parent_key).alias(ref)).distinct(), bound_by=parent)
+    # Repeated parents do no harm here; looking for them would hold a whole file's keys in one task.
+    parents = broadcast_if_small(parent.select(F.col(parent_key).alias(ref)), bound_by=parent)
     return (child.where(F.col(ref).isNotNull()).select(child_key, ref)
             .join(parents, ref, "left_anti")
             .select(F.lit(table).alias("table_name"), F.lit(f"fk:{ref}").alias("rule"),
